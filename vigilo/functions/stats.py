@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 def js_term(share: Column, mid: Column) -> Column:
     """One side's contribution ``p * log2(p / m)``; 0 when ``p`` is 0."""
-    return F.when(share > 0, share * F.log2(share / mid)).otherwise(F.lit(0.0))
+    return F.when(share > 0, share * F.log2(F.try_divide(share, mid))).otherwise(F.lit(0.0))
 
 
 def js_distance_from_sums(divergence_sum: Column) -> Column:

@@ -82,14 +82,15 @@ def distribution_distances(paired: DataFrame, keys: list[str]) -> DataFrame:
     part = Window.partitionBy(*keys, "column_name")
     t = (paired.where((F.col("cur") + F.col("cmp")) > 0)
          .withColumn("_C", F.sum("cur").over(part)).withColumn("_P", F.sum("cmp").over(part)))
-    p = F.col("cur") / F.col("_C")
-    q = F.col("cmp") / F.col("_P")
+    p = F.try_divide(F.col("cur").cast("double"), F.col("_C"))
+    q = F.try_divide(F.col("cmp").cast("double"), F.col("_P"))
     m = (p + q) / 2
     tot = (F.col("cur") + F.col("cmp")).cast("double")
     grand = (F.col("_C") + F.col("_P")).cast("double")
     e_cur = F.col("_C") * tot / grand
     e_cmp = F.col("_P") * tot / grand
-    chi_term = (F.col("cur") - e_cur) ** 2 / e_cur + (F.col("cmp") - e_cmp) ** 2 / e_cmp
+    chi_term = (F.try_divide((F.col("cur") - e_cur) ** 2, e_cur)
+                + F.try_divide((F.col("cmp") - e_cmp) ** 2, e_cmp))
     a = F.greatest(p, F.lit(1e-4))
     e = F.greatest(q, F.lit(1e-4))
     agg = t.groupBy(*keys, "column_name").agg(
@@ -119,7 +120,8 @@ def ks_statistic(paired_values: DataFrame, keys: list[str]) -> DataFrame:
     ordered = part.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     t = (paired_values.withColumn("_C", F.sum("cur").over(part)).withColumn("_P", F.sum("cmp").over(part))
          .withColumn("_fc", F.sum("cur").over(ordered)).withColumn("_fp", F.sum("cmp").over(ordered)))
-    diff = F.abs(F.col("_fc") / F.col("_C") - F.col("_fp") / F.col("_P"))
+    diff = F.abs(F.try_divide(F.col("_fc").cast("double"), F.col("_C"))
+                 - F.try_divide(F.col("_fp").cast("double"), F.col("_P")))
     agg = t.groupBy(*keys, "column_name").agg(F.max(diff).alias("_ks"), F.first("_C").alias("_C"),
                                               F.first("_P").alias("_P"))
     ok = (F.col("_C") > 0) & (F.col("_P") > 0)

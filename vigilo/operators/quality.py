@@ -140,7 +140,8 @@ def threshold_sweep(df: DataFrame, g: Grouping, score_col: str, label_col: str,
     for i, t in enumerate(ts):
         aggs += [F.count_if(s >= F.lit(t)).alias(f"_pp{i}"), F.count_if((s >= F.lit(t)) & (y == 1)).alias(f"_tp{i}")]
     cells = with_cell_keys(df, g).where(ok).groupBy(*g.cell_cols()).agg(*aggs)
-    merged = rollup(cells, g, [F.sum(c).alias(c) for c in cells.columns if c.startswith("_")])
+    measures = [c for c in cells.columns if c not in g.cell_cols()]
+    merged = rollup(cells, g, [F.sum(c).alias(c) for c in measures])
     keys = [c for c in merged.columns if not c.startswith("_")]
     entries = [F.struct(F.lit(t).cast("double").alias("threshold"),
                         safe_div(F.col(f"_tp{i}"), F.col(f"_pp{i}")).alias("precision"),

@@ -115,7 +115,8 @@ def model_version_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.model_version_check(play_log(spark, data_dir), registry(spark, data_dir), "model_version", "event_timestamp")
 
 
-def monitor_refresh_windows(spark: SparkSession, data_dir: str, since: str = "2026-04-03 00:00:00") -> DataFrame:
+def monitor_refresh(spark: SparkSession, data_dir: str, since: str = "2026-04-03 00:00:00") -> DataFrame:
+    """Windows whose metrics or consecutive drift change after rows written since ``since``."""
     from vigilo.functions.scalars import utc_instant
 
     return H.refresh_windows(play_log(spark, data_dir), "ingested_at", "event_timestamp", utc_instant(since))

@@ -386,3 +386,69 @@ def score_drift_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
     return (rows.where((F.col("column_name") == PLAY_LOG.prediction_col) & F.col("all_models")
                        & (F.col("slice_key") == "venue"))
             .select("window_start", F.col("slice_value").alias("venue"), "js_distance", "n_current", "n_compared"))
+
+
+def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per unsliced daily group: labelled share and how late rows were logged."""
+    from vigilo.operators.groups import rollup, with_cell_keys
+
+    m = unsliced_monitor(spark, data_dir)
+    lag = (F.unix_micros("ingested_at") - F.unix_micros("event_timestamp")).cast("double")
+    cells = with_cell_keys(m.log, m.g).groupBy(*m.g.cell_cols()).agg(
+        F.count(F.lit(1)).alias("rows"), F.count("actual_caught").alias("labelled"),
+        F.count_if(lag >= F.lit(24 * 3600 * 1e6)).alias("late_rows"), F.max(lag).alias("_lag"))
+    out = rollup(cells, m.g, [F.sum("rows").alias("rows"), F.sum("labelled").alias("labelled"),
+                              F.sum("late_rows").alias("late_rows"), F.max("_lag").alias("_lag")])
+    return out.select(*UNSLICED, F.col("rows").cast("long"), F.col("labelled").cast("long"),
+                      (F.col("labelled") / F.col("rows")).alias("label_share"), F.col("late_rows").cast("long"),
+                      (F.col("_lag") / F.lit(3600 * 1e6)).alias("max_ingest_lag_hours"))
+
+
+def estimated_accuracy_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy expected from calibrated scores, beside measured accuracy."""
+    from vigilo.functions.scalars import is_valid_double
+    from vigilo.operators.groups import rollup, with_cell_keys
+
+    m = unsliced_monitor(spark, data_dir)
+    s, p, y = F.col("caught_probability"), F.col("predicted_caught"), F.col("actual_caught")
+    scored = is_valid_double(s) & (s >= 0) & (s <= 1) & p.isNotNull()
+    conf = F.when(p == 1, s).otherwise(F.lit(1.0) - s)
+    both = p.isNotNull() & y.isNotNull()
+    cells = with_cell_keys(m.log, m.g).groupBy(*m.g.cell_cols()).agg(
+        F.count_if(scored).alias("n_scored"), F.sum(F.when(scored, conf)).alias("_est"),
+        F.count_if(both).alias("n_labelled"), F.count_if(both & (p == y)).alias("_correct"))
+    out = rollup(cells, m.g, [F.sum(c).alias(c) for c in ("n_scored", "_est", "n_labelled", "_correct")])
+    from vigilo.functions.scalars import safe_div
+    return out.select(*UNSLICED, F.col("n_scored").cast("long"), safe_div(F.col("_est"), F.col("n_scored")).alias("estimated_accuracy"),
+                      F.col("n_labelled").cast("long"), safe_div(F.col("_correct"), F.col("n_labelled")).alias("measured_accuracy"))
+
+
+def rollout_overlap_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Head-to-head model figures in windows scored by more than one model."""
+    from vigilo.functions.scalars import safe_div, utc_day
+
+    log = play_log(spark, data_dir).where(F.col("event_timestamp").isNotNull())
+    p, y, s = F.col("predicted_caught"), F.col("actual_caught"), F.col("caught_probability")
+    both = p.isNotNull() & y.isNotNull()
+    score_ok = s.isNotNull() & ~F.isnan(s)
+    per = log.groupBy(utc_day("event_timestamp").alias("window_start"), "model_version").agg(
+        F.count(F.lit(1)).cast("long").alias("rows"), F.avg(p.cast("double")).alias("pred_rate"),
+        F.avg(y.cast("double")).alias("actual_rate"), F.count_if(both).alias("_lab"),
+        F.count_if(both & (p == y)).alias("_ok"), F.avg(F.when(score_ok, s)).alias("avg_score"))
+    # Models per window: a window over the small per-window, per-model frame.
+    n_models = F.count(F.lit(1)).over(Window.partitionBy("window_start"))
+    return (per.withColumn("_models", n_models).where(F.col("_models") >= 2)
+            .select("window_start", "model_version", "rows", "pred_rate", "actual_rate",
+                    safe_div(F.col("_ok"), F.col("_lab")).alias("accuracy"), "avg_score"))
+
+
+def isotonic_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    from vigilo.operators.calibration import isotonic_fit
+
+    return isotonic_fit(play_log(spark, data_dir), "model_version", "caught_probability", "actual_caught")
+
+
+def platt_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    from vigilo.operators.calibration import platt_fit
+
+    return platt_fit(play_log(spark, data_dir), "model_version", "caught_probability", "actual_caught")

@@ -92,6 +92,13 @@ def create_schema(spark: SparkSession, catalog: str, schema: str) -> str:
     return qualified
 
 
+def session_table_name(spark: SparkSession, catalog: str, schema: str, table: str) -> str:
+    """The quoted name a session uses for ``catalog.schema.table`` (see :func:`create_schema`)."""
+    if catalog_exists(spark, catalog):
+        return f"{quote(catalog)}.{quote(schema)}.{quote(table)}"
+    return f"{quote(schema)}.{quote(table)}"
+
+
 def quote(identifier: str) -> str:
     """Back-quote one identifier part, doubling embedded back-quotes."""
     return "`" + identifier.replace("`", "``") + "`"
