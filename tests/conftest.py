@@ -81,12 +81,19 @@ def sort_key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
-def rows_equal(got, want, places: int = 7):
-    a = sorted((tuple(norm(x, places) for x in r) for r in got), key=sort_key)
-    b = sorted((tuple(norm(x, places) for x in r) for r in want), key=sort_key)
+def close(x, y, rel: float = 1e-9) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=rel)
+    return x == y
+
+
+def rows_equal(got, want, places: int = 6, rel: float = 1e-9):
+    """Same multiset of rows; floats equal within ``rel`` (rows sorted on rounded values)."""
+    a = sorted(([norm(x, 15) for x in r] for r in got), key=lambda r: sort_key([norm(x, places) for x in r]))
+    b = sorted(([norm(x, 15) for x in r] for r in want), key=lambda r: sort_key([norm(x, places) for x in r]))
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"{x} != {y}"
+        assert len(x) == len(y) and all(close(u, v, rel) for u, v in zip(x, y)), f"{x} != {y}"
 
 
 def spark_rows(df):

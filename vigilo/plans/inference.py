@@ -78,9 +78,16 @@ class InferenceMonitor:
     def numeric_hist(self) -> DataFrame:
         return P.numeric_histogram(self.log, self.g, self.numeric)
 
+    def per_group_columns(self, columns: list[str], groups: DataFrame | None = None) -> DataFrame:
+        """Every group crossed with a fixed column list (a generator, not a join)."""
+        g = self.groups if groups is None else groups
+        return g.select(*self.keys).withColumn("column_name", F.explode(F.array(*[F.lit(c) for c in columns])))
+
     @cached_property
     def percentiles(self) -> DataFrame:
-        return P.group_percentiles(self.numeric_hist, self.g)
+        """Percentiles of every group and numeric column; NULL where a column has no valid value."""
+        pct = P.group_percentiles(self.numeric_hist, self.g)
+        return null_safe_join(self.per_group_columns(self.numeric), pct, [*self.keys, "column_name"], "left")
 
     @cached_property
     def full_column_stats(self) -> DataFrame:
