@@ -19,12 +19,16 @@ from vigilo.functions.scalars import is_valid_double
 RANGES = 64
 
 
-def pava(x: np.ndarray, y: np.ndarray, w: np.ndarray):
-    """Pool adjacent violators on points sorted by ``x``: blocks as (lo, hi, weight, mean)."""
+def pava(x: np.ndarray, y: np.ndarray, w: np.ndarray, x_hi: np.ndarray | None = None):
+    """Pool adjacent violators on points (or blocks ``[x, x_hi]``) sorted by ``x``.
+
+    Returns blocks as lists (lo, hi, weight, mean).
+    """
     lo, hi, wt, mean = [], [], [], []
-    for xi, yi, wi in zip(x, y, w):
+    x_hi = x if x_hi is None else x_hi
+    for xi, xh, yi, wi in zip(x, x_hi, y, w):
         lo.append(xi)
-        hi.append(xi)
+        hi.append(xh)
         wt.append(wi)
         mean.append(yi)
         while len(mean) > 1 and mean[-2] > mean[-1]:
@@ -40,7 +44,7 @@ BLOCK_SCHEMA = "model_version string, lo double, hi double, w double, mean doubl
 
 def _pool_blocks(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("lo")
-    lo, hi, wt, mean = pava(pdf["lo"].to_numpy(), pdf["mean"].to_numpy(), pdf["w"].to_numpy())
+    lo, hi, wt, mean = pava(pdf["lo"].to_numpy(), pdf["mean"].to_numpy(), pdf["w"].to_numpy(), pdf["hi"].to_numpy())
     return pd.DataFrame({"model_version": pdf["model_version"].iloc[0], "lo": lo, "hi": hi, "w": wt, "mean": mean})
 
 

@@ -143,8 +143,14 @@ def dedup_first_arrival(stream: DataFrame, key: str, ts: str, out_dir: str, chec
     Arrival order follows ``ts``, so later re-scores and retries are dropped whenever they
     arrive. The per-key flag lives in the state store (checkpointed).
     """
-    deduped = stream.groupBy(key).applyInPandasWithState(
-        _first_arrival_fn(ts), stream.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    # pandas -> Arrow turns NaN into NULL, so doubles cross the Python step as exact text
+    # (Spark's double-to-string cast round-trips, NaN and infinities included).
+    floats = {f.name: f.dataType for f in stream.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
+    encoded = stream.withColumns({c: F.col(c).cast("string") for c in floats}) if floats else stream
+    deduped = encoded.groupBy(key).applyInPandasWithState(
+        _first_arrival_fn(ts), encoded.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    if floats:
+        deduped = deduped.withColumns({c: F.col(c).cast(t) for c, t in floats.items()})
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
