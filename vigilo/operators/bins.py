@@ -23,6 +23,8 @@ TOP_VALUES = 100
 
 def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     """Whole-table counts of each valid value: ``column_name``, ``value`` (double), ``n``."""
+    if not columns:
+        return df.sparkSession.createDataFrame([], "column_name string, value double, n long")
     entries = [F.struct(F.lit(c).alias("column_name"),
                         valid_value(c, df.schema[c].dataType).cast("double").alias("value")) for c in columns]
     return (df.select(F.inline(F.array(*entries))).where(F.col("value").isNotNull())
@@ -103,6 +105,8 @@ def text_value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     """Whole-table counts of each valid value as text, with a numeric sort key."""
     from vigilo.operators.profile import _is_numeric
 
+    if not columns:
+        return df.sparkSession.createDataFrame([], "column_name string, value string, num double, n long")
     entries = []
     for c in columns:
         v = valid_value(c, df.schema[c].dataType)

@@ -61,6 +61,10 @@ def group_stats(cells: DataFrame, g: Grouping, columns: list[str], numeric: list
 
 def long_column_stats(wide: DataFrame, keys: list[str], columns: list[str], numeric: list[str]) -> DataFrame:
     """One row per group and column: count, percent_null, avg, min, max."""
+    if not columns:
+        return wide.select(*keys, F.col("_rows").cast("long").alias("rows"), F.lit("").alias("column_name"),
+                           F.lit(0).cast("long").alias("count"), *[F.lit(0.0).alias(c) for c in
+                                                                   ("percent_null", "avg", "min", "max")]).limit(0)
     entries = []
     for i, c in enumerate(columns):
         n = F.col(f"_n{i}")
@@ -92,6 +96,9 @@ def numeric_histogram(df: DataFrame, g: Grouping, columns: list[str]) -> DataFra
     Columns: cell keys, ``column_name``, ``value`` (double), ``n``.
     """
     keyed = with_cell_keys(df, g)
+    if not columns:
+        return keyed.select(*g.cell_cols(), F.lit("").alias("column_name"), F.lit(0.0).alias("value"),
+                            F.lit(0).cast("long").alias("n")).limit(0)
     entries = [F.struct(F.lit(c).alias("column_name"),
                         valid_value(c, _dtype(df, c)).cast("double").alias("value")) for c in columns]
     return (keyed.select(*g.cell_cols(), F.inline(F.array(*entries)))
@@ -106,6 +113,9 @@ def text_histogram(df: DataFrame, g: Grouping, columns: list[str]) -> DataFrame:
     for numeric columns, for ordering), ``n``. Doubles lose NaN and infinities first.
     """
     keyed = with_cell_keys(df, g)
+    if not columns:
+        return keyed.select(*g.cell_cols(), F.lit("").alias("column_name"), F.lit("").alias("value"),
+                            F.lit(0.0).alias("num"), F.lit(0).cast("long").alias("n")).limit(0)
     entries = []
     for c in columns:
         v = valid_value(c, _dtype(df, c))
@@ -119,14 +129,32 @@ def text_histogram(df: DataFrame, g: Grouping, columns: list[str]) -> DataFrame:
 def group_percentiles(hist: DataFrame, g: Grouping) -> DataFrame:
     """Exact linearly interpolated percentiles per group and column from value histograms.
 
-    ``percentile(value, p, n)`` merges value -> count maps, so memory per group grows with
-    the number of distinct values, not rows. For unrounded data at very large scale use
-    :func:`group_approx_percentiles` instead.
+    The cell histograms are rolled up to one (group, column, value) count, and a running
+    count over each group's sorted distinct values locates the order statistics at
+    positions ``floor(p (n - 1))`` and ``ceil(p (n - 1))``; the percentile interpolates
+    between them. The work is a sort of distinct values, with no per-group in-memory map, so
+    it spills rather than fails on large groups. For very large inputs where a bounded
+    error is acceptable, :func:`group_approx_percentiles` uses mergeable sketches instead.
     """
-    probs = "array(" + ", ".join(str(p) for p in PERCENTILES) + ")"
-    agg = rollup(hist, g, [F.expr(f"percentile(value, {probs}, n)").alias("_p")], extra=["column_name"])
-    return agg.select(*[c for c in agg.columns if c != "_p"],
-                      *[F.col("_p")[i].alias(name) for i, name in enumerate(PERCENTILE_NAMES)])
+    from pyspark.sql import Window
+
+    per_value = rollup(hist, g, [F.sum("n").alias("n")], extra=["column_name", "value"])
+    keys = [c for c in per_value.columns if c not in ("value", "n")]
+    part = Window.partitionBy(*keys)
+    ordered = part.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    cum = (per_value.withColumn("_cum", F.sum("n").over(ordered))
+           .withColumn("_tot", F.sum("n").over(part)))
+    aggs = []
+    for i, p in enumerate(PERCENTILES):
+        pos = F.lit(p) * (F.col("_tot") - 1)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        # The value at 0-based position k is the smallest value whose running count exceeds k.
+        aggs += [F.min(F.when(F.col("_cum") > lo, F.col("value"))).alias(f"_lo{i}"),
+                 F.min(F.when(F.col("_cum") > hi, F.col("value"))).alias(f"_hi{i}"),
+                 F.first(pos - lo).alias(f"_f{i}")]
+    agg = cum.groupBy(*keys).agg(*aggs)
+    return agg.select(*keys, *[(F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(name)
+                               for i, name in enumerate(PERCENTILE_NAMES)])
 
 
 def sketch_cells(df: DataFrame, g: Grouping, columns: list[str]) -> DataFrame:

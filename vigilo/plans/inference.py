@@ -22,6 +22,7 @@ from vigilo.operators import drift as D
 from vigilo.operators import profile as P
 from vigilo.operators import quality as Q
 from vigilo.operators.groups import Grouping, key_names, null_safe_join
+from vigilo.sources.tables import materialize
 from vigilo.spec import MonitorSpec
 
 PAIR_KEYS = ["model_version", "all_models", "slice_key", "slice_value"]
@@ -36,22 +37,28 @@ class InferenceMonitor:
 
     def __init__(self, log: DataFrame, spec: MonitorSpec, baseline: DataFrame | None = None,
                  granularity: str | None = None, input_edges: DataFrame | None = None,
-                 baseline_edges: DataFrame | None = None, edge_source: DataFrame | None = None):
+                 baseline_edges: DataFrame | None = None, edge_source: DataFrame | None = None,
+                 input_kept: DataFrame | None = None, baseline_kept: DataFrame | None = None,
+                 columns: list[str] | None = None):
         self.log = log
         self.spec = spec
         self.baseline = baseline
         self.granularity = granularity or spec.granularities[0]
         self.g = Grouping(spec.timestamp_col, spec.model_col, tuple(spec.slices), self.granularity,
                           pooled=spec.pooled, model_name=spec.model_col or "model_version")
-        self.columns = list(log.columns)
-        self.numeric = spec.numeric_columns(log.schema)
-        self.continuous = spec.continuous_columns(log.schema)
-        self.discrete = spec.discrete_columns(log.schema)
+        # Profiled columns: all by default, or a subset (only those are read and aggregated).
+        chosen = list(log.columns) if columns is None else [c for c in log.columns if c in set(columns)]
+        self.columns = chosen
+        self.numeric = [c for c in spec.numeric_columns(log.schema) if c in chosen]
+        self.continuous = [c for c in spec.continuous_columns(log.schema) if c in chosen]
+        self.discrete = [c for c in spec.discrete_columns(log.schema) if c in chosen]
         self.keys = key_names(self.g)
         self.pair_keys = [k for k in self.keys if k != "window_start"]
         self._input_edges = input_edges
         self._baseline_edges = baseline_edges
         self._edge_source = edge_source if edge_source is not None else log
+        self._input_kept = input_kept
+        self._baseline_kept = baseline_kept
         self.quality = bool(spec.prediction_col and spec.label_col)
 
     # ---- groups and column statistics -------------------------------------------------
@@ -59,7 +66,7 @@ class InferenceMonitor:
     def wide(self) -> DataFrame:
         cells = P.cell_stats(self.log, self.g, self.columns, self.numeric,
                              self.spec.prediction_col, self.spec.label_col)
-        return P.group_stats(cells, self.g, self.columns, self.numeric, quality=self.quality)
+        return materialize(P.group_stats(cells, self.g, self.columns, self.numeric, quality=self.quality))
 
     @cached_property
     def groups(self) -> DataFrame:
@@ -76,7 +83,7 @@ class InferenceMonitor:
 
     @cached_property
     def numeric_hist(self) -> DataFrame:
-        return P.numeric_histogram(self.log, self.g, self.numeric)
+        return materialize(P.numeric_histogram(self.log, self.g, self.numeric))
 
     def per_group_columns(self, columns: list[str], groups: DataFrame | None = None) -> DataFrame:
         """Every group crossed with a fixed column list (a generator, not a join)."""
@@ -92,13 +99,13 @@ class InferenceMonitor:
     @cached_property
     def full_column_stats(self) -> DataFrame:
         """count, percent_null, avg, min, max and p05..p95 per group and column."""
-        return null_safe_join(self.column_stats, self.percentiles, [*self.keys, "column_name"], "left")
+        return materialize(null_safe_join(self.column_stats, self.percentiles, [*self.keys, "column_name"], "left"))
 
     # ---- quality ------------------------------------------------------------------------
     @cached_property
     def confusion(self) -> DataFrame:
         cells = Q.confusion_cells(self.log, self.g, self.spec.prediction_col, self.spec.label_col)
-        return Q.confusion_matrix(cells, self.g)
+        return materialize(Q.confusion_matrix(cells, self.g))
 
     @cached_property
     def prf(self) -> DataFrame:
@@ -109,38 +116,42 @@ class InferenceMonitor:
     def input_edges(self) -> DataFrame:
         if self._input_edges is not None:
             return self._input_edges
-        return B.decile_edges(B.value_counts(self._edge_source, self.continuous))
+        return materialize(B.decile_edges(B.value_counts(self._edge_source, self.continuous)))
 
     @cached_property
     def baseline_edges(self) -> DataFrame:
         if self._baseline_edges is not None:
             return self._baseline_edges
-        return B.decile_edges(B.value_counts(self.baseline, self.continuous))
+        return materialize(B.decile_edges(B.value_counts(self.baseline, self.continuous)))
 
     @cached_property
     def input_kept(self) -> DataFrame:
-        return B.top_values(B.text_value_counts(self._edge_source, self.discrete))
+        if self._input_kept is not None:
+            return self._input_kept
+        return materialize(B.top_values(B.text_value_counts(self._edge_source, self.discrete)))
 
     @cached_property
     def baseline_kept(self) -> DataFrame:
-        return B.top_values(B.text_value_counts(self.baseline, self.discrete))
+        if self._baseline_kept is not None:
+            return self._baseline_kept
+        return materialize(B.top_values(B.text_value_counts(self.baseline, self.discrete)))
 
     @cached_property
     def text_hist(self) -> DataFrame:
-        return P.text_histogram(self.log, self.g, self.discrete)
+        return materialize(P.text_histogram(self.log, self.g, self.discrete))
 
     def _group_bins(self, edges: DataFrame, kept: DataFrame, columns: str = "all") -> DataFrame:
         cells = self.g.cell_cols()
         parts = []
-        if columns in ("all", "continuous"):
+        if columns in ("all", "continuous") and self.continuous:
             cont = self.numeric_hist.where(F.col("column_name").isin(self.continuous))
             parts.append(B.bin_numeric_histogram(cont, edges, cells))
-        if columns in ("all", "discrete"):
+        if columns in ("all", "discrete") and self.discrete:
             parts.append(B.bin_text_histogram(self.text_hist.drop("num"), kept, cells))
         binned_cells = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         from vigilo.operators.groups import rollup
         out = rollup(binned_cells, self.g, [F.sum("n").alias("n")], extra=["column_name", "bin"])
-        return out.withColumn("n", F.col("n").cast("long"))
+        return materialize(out.withColumn("n", F.col("n").cast("long")))
 
     @cached_property
     def distribution(self) -> DataFrame:
@@ -154,7 +165,7 @@ class InferenceMonitor:
     # ---- consecutive drift ---------------------------------------------------------------
     @cached_property
     def pairs(self) -> DataFrame:
-        return D.consecutive_pairs(self.groups, self.pair_keys, self.granularity)
+        return materialize(D.consecutive_pairs(self.groups, self.pair_keys, self.granularity))
 
     @cached_property
     def consecutive_distances(self) -> DataFrame:
@@ -200,7 +211,7 @@ class InferenceMonitor:
     @cached_property
     def baseline_wide(self) -> DataFrame:
         cells = P.cell_stats(self.baseline, self.baseline_grouping, self.columns, self.numeric)
-        return P.group_stats(cells, self.baseline_grouping, self.columns, self.numeric)
+        return materialize(P.group_stats(cells, self.baseline_grouping, self.columns, self.numeric))
 
     @cached_property
     def baseline_groups(self) -> DataFrame:
@@ -211,7 +222,7 @@ class InferenceMonitor:
         g = self.baseline_grouping
         stats = P.long_column_stats(self.baseline_wide, ["slice_key", "slice_value"], self.columns, self.numeric)
         pct = P.group_percentiles(P.numeric_histogram(self.baseline, g, self.numeric), g)
-        return null_safe_join(stats, pct, ["slice_key", "slice_value", "column_name"], "left")
+        return materialize(null_safe_join(stats, pct, ["slice_key", "slice_value", "column_name"], "left"))
 
     @cached_property
     def baseline_pairs(self) -> DataFrame:
@@ -223,12 +234,16 @@ class InferenceMonitor:
     def baseline_distribution(self) -> DataFrame:
         g = self.baseline_grouping
         cells = g.cell_cols()
-        cont = P.numeric_histogram(self.baseline, g, self.continuous)
-        disc = P.text_histogram(self.baseline, g, self.discrete).drop("num")
-        parts = B.bin_numeric_histogram(cont, self.baseline_edges, cells).unionByName(
-            B.bin_text_histogram(disc, self.baseline_kept, cells))
+        pieces = []
+        if self.continuous:
+            cont = P.numeric_histogram(self.baseline, g, self.continuous)
+            pieces.append(B.bin_numeric_histogram(cont, self.baseline_edges, cells))
+        if self.discrete:
+            disc = P.text_histogram(self.baseline, g, self.discrete).drop("num")
+            pieces.append(B.bin_text_histogram(disc, self.baseline_kept, cells))
+        parts = pieces[0] if len(pieces) == 1 else pieces[0].unionByName(pieces[1])
         from vigilo.operators.groups import rollup
-        return rollup(parts, g, [F.sum("n").alias("n")], extra=["column_name", "bin"])
+        return materialize(rollup(parts, g, [F.sum("n").alias("n")], extra=["column_name", "bin"]))
 
     @cached_property
     def baseline_distances(self) -> DataFrame:

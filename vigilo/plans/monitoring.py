@@ -31,10 +31,19 @@ def play_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, PLAY_BASELINE)
 
 
-def play_monitor(spark: SparkSession, data_dir: str, with_baseline: bool = False, slices=None) -> InferenceMonitor:
+def play_monitor(spark: SparkSession, data_dir: str, with_baseline: bool = False, slices=None,
+                 columns: list[str] | None = None) -> InferenceMonitor:
     spec = PLAY_LOG if slices is None else PLAY_LOG.with_(slices=tuple(slices))
     base = play_baseline(spark, data_dir) if with_baseline else None
-    return InferenceMonitor(play_log(spark, data_dir), spec, baseline=base)
+    return InferenceMonitor(play_log(spark, data_dir), spec, baseline=base, columns=columns)
+
+
+def discrete_columns(spark: SparkSession, data_dir: str) -> list[str]:
+    return PLAY_LOG.discrete_columns(play_log(spark, data_dir).schema)
+
+
+def continuous_columns(spark: SparkSession, data_dir: str) -> list[str]:
+    return PLAY_LOG.continuous_columns(play_log(spark, data_dir).schema)
 
 
 def unsliced_monitor(spark: SparkSession, data_dir: str) -> InferenceMonitor:
@@ -296,18 +305,18 @@ def _consecutive_distance(m: InferenceMonitor, columns: list[str], fields: list[
     return out.select(*GROUP, "column_name", *fields)
 
 
-def drift_js_discrete(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = play_monitor(spark, data_dir)
+def drift_js_discrete(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    m = play_monitor(spark, data_dir, columns=columns or discrete_columns(spark, data_dir))
     return _consecutive_distance(m, m.discrete, ["js_distance"])
 
 
 def drift_js_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = play_monitor(spark, data_dir)
+    m = play_monitor(spark, data_dir, columns=continuous_columns(spark, data_dir))
     return _consecutive_distance(m, m.continuous, ["js_distance"])
 
 
 def drift_chi_squared(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = play_monitor(spark, data_dir)
+    m = play_monitor(spark, data_dir, columns=discrete_columns(spark, data_dir))
     out = _consecutive_distance(m, m.discrete, ["chi_sq_statistic", "chi_sq_dof", "chi_sq_pvalue"])
     return out.select(*GROUP, "column_name", F.col("chi_sq_statistic").alias("statistic"),
                       F.col("chi_sq_dof").cast("int").alias("dof"), F.col("chi_sq_pvalue").alias("pvalue"))
@@ -345,7 +354,7 @@ def drift_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_ks_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-sample KS statistic of continuous columns between consecutive unsliced windows."""
-    m = unsliced_monitor(spark, data_dir)
+    m = play_monitor(spark, data_dir, slices=(), columns=continuous_columns(spark, data_dir))
     keys = ["model_version", "all_models"]
     hist = m.numeric_hist.where(F.col("column_name").isin(m.continuous))
     from vigilo.operators.groups import rollup
@@ -368,7 +377,7 @@ def drift_ks_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population stability index of continuous columns against the whole baseline."""
     log, base = play_log(spark, data_dir), play_baseline(spark, data_dir)
-    m = InferenceMonitor(log, PLAY_LOG.with_(slices=()), baseline=base)
+    m = InferenceMonitor(log, PLAY_LOG.with_(slices=()), baseline=base, columns=PLAY_LOG.continuous_columns(log.schema))
     dist = m.distribution_vs_baseline.where(F.col("column_name").isin(m.continuous))
     paired = D.pair_bins_baseline(dist, m.baseline_distribution, m.baseline_pairs, m.pair_keys)
     dd = D.distribution_distances(paired, ["window_start", *m.pair_keys])
@@ -381,7 +390,7 @@ def drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_drift_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per venue: JS distance of the prediction between each window and the baseline."""
     m = InferenceMonitor(play_log(spark, data_dir), PLAY_LOG.with_(slices=("venue",)),
-                         baseline=play_baseline(spark, data_dir))
+                         baseline=play_baseline(spark, data_dir), columns=[PLAY_LOG.prediction_col])
     rows = m.drift_rows(D.BASELINE)
     return (rows.where((F.col("column_name") == PLAY_LOG.prediction_col) & F.col("all_models")
                        & (F.col("slice_key") == "venue"))

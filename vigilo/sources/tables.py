@@ -16,7 +16,20 @@ from pyspark.sql import functions as F
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` (column pruning and filters push into the scan)."""
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    return spread(spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core on a table stored in fewer splits than the cluster has cores.
+
+    A table of many files already scans in parallel and is returned unchanged; a table of a
+    few large row groups is dealt round-robin to ``defaultParallelism`` partitions so the
+    per-row work after the scan (unpivots, partial aggregates) is not left to one core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
@@ -43,6 +56,19 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a frame once, write it to the shared folder and read it back.
+
+    Used for aggregates that several later steps read: the source is scanned once, later
+    plans stay small (the lineage is cut), a lost executor does not force a re-scan of the
+    source, and adaptive execution sees the frame's real size when it plans joins.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, "frames")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
