@@ -25,9 +25,9 @@ def data_root() -> str:
 def spark():
     from vigilo.session import build_session
 
-    s = build_session("local[4]", app_name="vigilo-tests", shuffle_partitions=4,
+    s = build_session("local[8]", app_name="vigilo-tests", shuffle_partitions=8,
                       checkpoint_dir=tempfile.mkdtemp(prefix="run-", dir="/tmp"),
-                      extra={"spark.driver.memory": "4g"})
+                      extra={"spark.driver.memory": "8g"})
     s.sparkContext.setLogLevel("ERROR")
     yield s
 

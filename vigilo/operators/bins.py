@@ -85,6 +85,22 @@ def bin_numeric_histogram(hist: DataFrame, edges: DataFrame, keys: list[str]) ->
             .groupBy(*keys, "column_name", "bin").agg(F.sum("n").alias("n")))
 
 
+def numeric_bin_column(hist: DataFrame, edges: DataFrame, out: str) -> DataFrame:
+    """Add the decile bin of ``value`` as text column ``out`` (edges broadcast per column)."""
+    arr = F.broadcast(edge_arrays(edges).withColumnRenamed("edges", "_edges"))
+    joined = hist.join(arr, "column_name", "left")
+    b = F.when(F.col("_edges").isNull(), F.lit(0)).otherwise(
+        F.size(F.filter(F.col("_edges"), lambda e: e < F.col("value"))))
+    return joined.withColumn(out, b.cast("string")).drop("_edges")
+
+
+def text_bin_column(hist: DataFrame, kept: DataFrame, out: str) -> DataFrame:
+    """Add the category bin of ``value`` as column ``out``: kept value or ``__other__``."""
+    marked = F.broadcast(kept.select("column_name", "value", F.lit(True).alias("_kept")))
+    joined = hist.join(marked, ["column_name", "value"], "left")
+    return joined.withColumn(out, F.when(F.col("_kept"), F.col("value")).otherwise(F.lit(OTHER_BIN))).drop("_kept")
+
+
 def top_values(text_counts: DataFrame, k: int = TOP_VALUES) -> DataFrame:
     """The ``k`` most frequent values per column (ties by smaller value)."""
     w = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("num").asc_nulls_last(),

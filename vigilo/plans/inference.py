@@ -153,14 +153,48 @@ class InferenceMonitor:
         out = rollup(binned_cells, self.g, [F.sum("n").alias("n")], extra=["column_name", "bin"])
         return materialize(out.withColumn("n", F.col("n").cast("long")))
 
+    @cached_property
+    def _binned_cells(self) -> DataFrame:
+        """Cell histograms binned once against the input bins and, with a baseline, the
+        baseline bins too: ``bin`` and ``bin_base`` per (cell, column, bin pair)."""
+        from pyspark.sql import Window  # noqa: F401
+
+        cells = self.g.cell_cols()
+        with_base = self.baseline is not None
+        parts = []
+        if self.continuous:
+            cont = self.numeric_hist.where(F.col("column_name").isin(self.continuous))
+            b = B.numeric_bin_column(cont, self.input_edges, "bin")
+            if with_base:
+                b = B.numeric_bin_column(b, self.baseline_edges, "bin_base")
+            parts.append(b)
+        if self.discrete:
+            txt = self.text_hist.drop("num")
+            b = B.text_bin_column(txt, self.input_kept, "bin")
+            if with_base:
+                b = B.text_bin_column(b, self.baseline_kept, "bin_base")
+            parts.append(b)
+        out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        bins = ["bin", "bin_base"] if with_base else ["bin"]
+        return materialize(out.groupBy(*cells, "column_name", *bins).agg(F.sum("n").alias("n")))
+
+    def _rollup_bins(self, bin_col: str) -> DataFrame:
+        from vigilo.operators.groups import rollup
+
+        binned = self._binned_cells.withColumnRenamed(bin_col, "_b").drop(
+            *[c for c in ("bin", "bin_base") if c != bin_col]).withColumnRenamed("_b", "bin")
+        out = rollup(binned, self.g, [F.sum("n").alias("n")], extra=["column_name", "bin"])
+        return materialize(out.withColumn("n", F.col("n").cast("long")))
+
     @cached_property
     def distribution(self) -> DataFrame:
         """Bin counts per group and column on the input's own edges and kept values."""
-        return self._group_bins(self.input_edges, self.input_kept)
+        return self._rollup_bins("bin")
 
     @cached_property
     def distribution_vs_baseline(self) -> DataFrame:
-        return self._group_bins(self.baseline_edges, self.baseline_kept)
+        """Bin counts per group and column on the baseline's edges and kept values."""
+        return self._rollup_bins("bin_base")
 
     # ---- consecutive drift ---------------------------------------------------------------
     @cached_property
@@ -217,11 +251,15 @@ class InferenceMonitor:
     def baseline_groups(self) -> DataFrame:
         return self.baseline_wide.select("slice_key", "slice_value", F.col("_rows").cast("long").alias("rows"))
 
+    @cached_property
+    def baseline_numeric_hist(self) -> DataFrame:
+        return materialize(P.numeric_histogram(self.baseline, self.baseline_grouping, self.numeric))
+
     @cached_property
     def baseline_stats(self) -> DataFrame:
         g = self.baseline_grouping
         stats = P.long_column_stats(self.baseline_wide, ["slice_key", "slice_value"], self.columns, self.numeric)
-        pct = P.group_percentiles(P.numeric_histogram(self.baseline, g, self.numeric), g)
+        pct = P.group_percentiles(self.baseline_numeric_hist, g)
         return materialize(null_safe_join(stats, pct, ["slice_key", "slice_value", "column_name"], "left"))
 
     @cached_property
@@ -236,7 +274,7 @@ class InferenceMonitor:
         cells = g.cell_cols()
         pieces = []
         if self.continuous:
-            cont = P.numeric_histogram(self.baseline, g, self.continuous)
+            cont = self.baseline_numeric_hist.where(F.col("column_name").isin(self.continuous))
             pieces.append(B.bin_numeric_histogram(cont, self.baseline_edges, cells))
         if self.discrete:
             disc = P.text_histogram(self.baseline, g, self.discrete).drop("num")
