@@ -112,29 +112,49 @@ class InferenceMonitor:
         return Q.precision_recall_f1(self.confusion, self.keys)
 
     # ---- bins ---------------------------------------------------------------------------
+    def _whole_table_counts(self, df: DataFrame) -> DataFrame:
+        """One pass over a whole table: counts of every valid value of the binned columns."""
+        return materialize(B.text_value_counts(df, self.continuous + self.discrete))
+
+    @cached_property
+    def _input_counts(self) -> DataFrame:
+        return self._whole_table_counts(self._edge_source)
+
+    @cached_property
+    def _baseline_counts(self) -> DataFrame:
+        return self._whole_table_counts(self.baseline)
+
+    def _edges_from(self, counts: DataFrame) -> DataFrame:
+        numeric = (counts.where(F.col("column_name").isin(self.continuous))
+                   .groupBy("column_name", F.col("num").alias("value")).agg(F.sum("n").alias("n")))
+        return materialize(B.decile_edges(numeric))
+
+    def _kept_from(self, counts: DataFrame) -> DataFrame:
+        return materialize(B.top_values(counts.where(F.col("column_name").isin(self.discrete))))
+
     @cached_property
     def input_edges(self) -> DataFrame:
         if self._input_edges is not None:
             return self._input_edges
-        return materialize(B.decile_edges(B.value_counts(self._edge_source, self.continuous)))
+        return self._edges_from(self._input_counts)
 
     @cached_property
     def baseline_edges(self) -> DataFrame:
         if self._baseline_edges is not None:
             return self._baseline_edges
-        return materialize(B.decile_edges(B.value_counts(self.baseline, self.continuous)))
+        return self._edges_from(self._baseline_counts)
 
     @cached_property
     def input_kept(self) -> DataFrame:
         if self._input_kept is not None:
             return self._input_kept
-        return materialize(B.top_values(B.text_value_counts(self._edge_source, self.discrete)))
+        return self._kept_from(self._input_counts)
 
     @cached_property
     def baseline_kept(self) -> DataFrame:
         if self._baseline_kept is not None:
             return self._baseline_kept
-        return materialize(B.top_values(B.text_value_counts(self.baseline, self.discrete)))
+        return self._kept_from(self._baseline_counts)
 
     @cached_property
     def text_hist(self) -> DataFrame:
