@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilo.llm.tables import materialize, text_or_empty
-from vigilo.llm.tokens import encoder
+from vigilo.llm.tokens import SLICE, encoder
 from vigilo.llm.words import slices, text_column
 
 CAPACITY = 4096
@@ -43,7 +43,7 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: in
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = text_column(batch, "text")
-            for first, last in slices(texts):
+            for first, last in slices(texts, SLICE):
                 ids, starts = encoder(tokenizer).encode(texts.slice(first, last - first), end_id)
                 counts = -(-np.diff(starts) // capacity)
                 owner = np.repeat(np.arange(len(counts)), counts)

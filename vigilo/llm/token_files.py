@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from vigilo.llm.range_coder import decode, encode, frequencies
 from vigilo.llm.tables import file_system, materialize, text_or_empty
-from vigilo.llm.tokens import encoder
+from vigilo.llm.tokens import SLICE, encoder
 from vigilo.llm.words import slices, text_column
 
 MAGIC = b"TOKENS1\n"
@@ -92,7 +92,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END
 
         for batch in batches:
             texts, doc_ids = text_column(batch, "text"), batch.column("doc_id").to_numpy()
-            for first, last in slices(texts):
+            for first, last in slices(texts, SLICE):
                 ids, starts = encoder(tokenizer).encode(texts.slice(first, last - first), end_id)
                 held.append((doc_ids[first:last], np.diff(starts), ids))
                 if sum(len(x[2]) for x in held) > FILE_IDS:
@@ -115,7 +115,7 @@ def read_tokens(files: DataFrame) -> DataFrame:
     ``start`` is the number of ids of all documents before it.
     """
     before = Window.orderBy("first_doc", "path").rowsBetween(Window.unboundedPreceding, -1)
-    placed = files.withColumn("before", F.coalesce(F.sum("ids").over(before), F.lit(0))).repartition("path")
+    placed = files.withColumn("before", F.coalesce(F.sum("ids").over(before), F.lit(0))).repartition(max(files.count(), 1))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -17,17 +17,27 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 REMEMBERED = 600_000
+#: Texts are encoded in slices of about so many bytes; in larger ones fewer words are met anew.
+SLICE = 8 << 20
 #: Between letters and one of these every tokenizer of this kind cuts.
 PUNCTUATION = ".,;:!?#$%&*()"
-LETTERS = "".join(c for c in map(chr, range(0x250)) if c.isalpha())
+
+
+def strings(values: pa.Array) -> list[str]:
+    """Python strings, made in one go; ``to_pylist`` makes a scalar of each first."""
+    return values.to_numpy(zero_copy_only=False).tolist()
 
 
 def cores_and_tails(words: pa.Array) -> tuple[list[str], list[str]]:
     """Each word as letters in lower case and the punctuation after them; any other word whole, with no tail."""
-    core, tail = pc.ascii_rtrim(words, characters=PUNCTUATION), pc.utf8_ltrim(words, characters=LETTERS)
-    whole = pc.add(pc.binary_length(core), pc.binary_length(tail))
-    plain = pc.and_(pc.utf8_is_alpha(core), pc.equal(whole, pc.binary_length(words)))
-    return pc.if_else(plain, pc.ascii_lower(core), words).to_pylist(), pc.if_else(plain, tail, "").to_pylist()
+    core = pc.ascii_rtrim(words, characters=PUNCTUATION)
+    # The lower case of İ ends in a mark, which isn't a letter and stays with the punctuation.
+    plain = pc.and_not(pc.utf8_is_alpha(core), pc.ends_with(core, "İ"))
+    tails = [""] * len(words)
+    cut = np.flatnonzero(pc.and_(plain, pc.not_equal(pc.binary_length(core), pc.binary_length(words))).to_numpy(zero_copy_only=False))
+    for i, word, letters in zip(cut.tolist(), strings(words.take(pa.array(cut))), strings(core.take(pa.array(cut))), strict=True):
+        tails[i] = word[len(letters) :]
+    return strings(pc.if_else(plain, pc.ascii_lower(core), words)), tails
 
 
 class WordEncoder:
@@ -60,7 +70,7 @@ class WordEncoder:
         cores, tails = cores_and_tails(words)
         known = self.known
         new = {*cores, *tails} - known.keys()
-        found = self.fresh(sorted(new))
+        found = self.fresh(list(new))
         if len(known) + len(found) <= REMEMBERED:
             known.update(found)
         else:

@@ -155,7 +155,7 @@ def read_archives(spark: SparkSession, files: DataFrame, split: int = RANGE) ->
     a revisit, which has none. A payload that doesn't match its header's digest is an error.
     """
     ranges = files.select("path", F.explode(F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(split).cast("long"))).alias("start"))
-    ranges = ranges.repartition(F.col("path"), F.col("start"))
+    ranges = ranges.repartition(max(ranges.count(), 1))
     names = ["page_id", "url", "record_type", "refers_to", "payload", "payload_bytes", "payload_digest"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
