@@ -177,7 +177,7 @@ def pack(parts: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     def placed(key: tuple, group: pd.DataFrame, best: pd.DataFrame) -> pd.DataFrame:
         group = ordered(group)
-        number = np.frombuffer(best["solution"][0], np.int32)
+        number = np.frombuffer(best["solution"][0], np.int32).astype(np.int64)
         group["sequence_id"] = int(key[0]) * 2**32 + number
         group["offset"] = group.groupby("sequence_id")["length"].cumsum() - group["length"]
         return group.drop(columns="group")
