@@ -173,3 +173,40 @@ def test_drift_metrics_is_the_union(spark, sf01):
     assert n == cons + base
     keys = ["drift_type", "window_start", "model_version", "all_models", "slice_key", "slice_value", "column_name"]
     assert table.select(*keys).distinct().count() == n
+
+
+def test_validated_batches_of_the_same_days_stay_apart(spark, sf001):
+    from vigilo.plans.logchecks import registry, write_validated
+    from vigilo.operators.hygiene import validate_rows
+    from vigilo.sources.tables import read_table, table_location
+
+    checked = validate_rows(read_table(spark, sf001, "play_inference"), registry(spark, sf001)).cache()
+    halves = [checked.where(f"pmod(hash(play_id), 2) = {i}") for i in (0, 1)]
+    for batch, rows in (("first", halves[0]), ("second", halves[1]), ("first", halves[0])):
+        write_validated(rows, batch, "test_clean", "test_quarantine")
+    stored = [spark.read.parquet(table_location(spark, t)).count() for t in ("test_clean", "test_quarantine")]
+    assert stored == [checked.where("valid").count(), checked.where("NOT valid").count()]
+
+
+def test_current_plays_of_two_folders_do_not_mix(spark, sf001, sf01):
+    from vigilo.plans.logchecks import latest_play_version
+    from vigilo.sources.tables import read_table
+
+    for folder in (sf01, sf001, sf01):
+        plays = read_table(spark, folder, "play_inference").select("play_id").distinct().count()
+        assert latest_play_version(spark, folder).count() == plays
+
+
+def test_refresh_after_saving_profile_and_drift_keeps_all_windows(spark, sf001):
+    from vigilo.plans import monitoring, refresh
+
+    refresh.monitor_backfill(spark, sf001)
+    saved = {"profile": monitoring.profile_metrics(spark, sf001), "drift": monitoring.drift_metrics(spark, sf001)}
+    names = refresh.table_names("play_inference")
+    before = {k: {tuple(r) for r in df.select("window_start", "column_name").distinct().collect()} for k, df in saved.items()}
+    counts = {k: spark.table(names[k]).count() for k in saved}
+    assert refresh.monitor_refresh(spark, sf001).count() > 0
+    for k in saved:
+        after = spark.table(names[k])
+        assert after.count() == counts[k]
+        assert {tuple(r) for r in after.select("window_start", "column_name").distinct().collect()} == before[k]

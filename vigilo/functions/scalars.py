@@ -46,17 +46,6 @@ def valid_value(c: str, dtype: T.DataType) -> Column:
     return F.col(c)
 
 
-def clamp(c: str | Column, lo: float | None = None, hi: float | None = None) -> Column:
-    """Bound a value on one or both sides; NULL stays NULL (greatest/least skip NULLs)."""
-    x = col(c)
-    y = x
-    if lo is not None:
-        y = F.greatest(y, F.lit(float(lo)))
-    if hi is not None:
-        y = F.least(y, F.lit(float(hi)))
-    return F.when(x.isNull(), F.lit(None).cast("double")).otherwise(y)
-
-
 def safe_div(num: Column, den: Column) -> Column:
     """Division that gives NULL on a zero or NULL denominator."""
     return F.try_divide(num.cast("double"), den.cast("double"))
@@ -73,13 +62,6 @@ def keyed_uniform(key: str | Column, salt: str) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
 
 
-def keyed_normal(key: str | Column, salt_a: str, salt_b: str) -> Column:
-    """Standard normal draw by the Box-Muller transform of two keyed uniforms."""
-    u1 = keyed_uniform(key, salt_a)
-    u2 = keyed_uniform(key, salt_b)
-    return F.sqrt(F.lit(-2.0) * F.log(F.lit(1.0) - u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
-
-
 def seeded_salt(name: str, seed: int | None) -> str:
     """Salt text for a named draw: ``name:seed:`` (or ``name:`` without a seed)."""
     return f"{name}:{seed}:" if seed is not None else f"{name}:"
@@ -132,16 +114,6 @@ def utc_day(ts: str | Column) -> Column:
     return window_bounds(ts, "1 day")[0]
 
 
-def as_bin_text(c: Column, dtype: T.DataType) -> Column:
-    """A discrete value as text: integers as decimal strings, strings unchanged."""
-    return c.cast("string")
-
-
-def round_half_up(c: str | Column, places: int) -> Column:
-    """Round half up to ``places`` decimals (Spark's ``round`` on the decimal form)."""
-    return F.round(col(c), places)
-
-
 def utc_instant(text: str) -> Column:
     """A timestamp literal read as UTC whatever the session time zone (``'YYYY-MM-DD hh:mm:ss'``)."""
     return F.lit(text.strip().replace(" ", "T") + "Z").cast("timestamp")

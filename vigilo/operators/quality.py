@@ -62,11 +62,15 @@ def macro_scores(confusion: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def score_label_cells(df: DataFrame, g: Grouping, score_col: str, label_col: str) -> DataFrame:
-    """Per cell and valid score: positive (label 1) and negative (other label) row counts."""
-    keyed = with_cell_keys(df, g).where(F.col(label_col).isNotNull() & is_valid_double(score_col))
+    """Per cell and valid score: positive (label 1) and negative (other label) row counts.
+
+    Rows without a label or a valid score form a NULL score with both counts 0, so their groups stay.
+    """
+    usable = F.col(label_col).isNotNull() & is_valid_double(score_col)
     pos = F.col(label_col) == 1
-    return (keyed.groupBy(*g.cell_cols(), F.col(score_col).cast("double").alias("score"))
-            .agg(F.count_if(pos).alias("pos"), F.count_if(~pos).alias("neg")))
+    score = F.when(usable, F.col(score_col).cast("double"))
+    return (with_cell_keys(df, g).groupBy(*g.cell_cols(), score.alias("score"))
+            .agg(F.count_if(usable & pos).alias("pos"), F.count_if(usable & ~pos).alias("neg")))
 
 
 def roc_auc(cells: DataFrame, g: Grouping) -> DataFrame:
@@ -94,9 +98,8 @@ def loss_cells(df: DataFrame, g: Grouping, score_col: str, label_col: str) -> Da
     ok = y.isNotNull() & is_valid_double(s) & (s >= 0) & (s <= 1)
     p = F.least(F.greatest(s, F.lit(1e-15)), F.lit(1 - 1e-15))
     ll = -(y * F.log(p) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - p))
-    keyed = with_cell_keys(df, g).where(ok)
-    return keyed.groupBy(*g.cell_cols()).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(ll).alias("_ll"), F.sum((s - y) * (s - y)).alias("_br"))
+    return with_cell_keys(df, g).groupBy(*g.cell_cols()).agg(
+        F.count_if(ok).alias("n"), F.sum(F.when(ok, ll)).alias("_ll"), F.sum(F.when(ok, (s - y) * (s - y))).alias("_br"))
 
 
 def log_loss_brier(cells: DataFrame, g: Grouping) -> DataFrame:

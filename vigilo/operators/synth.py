@@ -1,4 +1,4 @@
-"""Synthetic data and fault injection.
+"""Fault injection and reference scores.
 
 Every random draw is keyed on a row key (see :func:`vigilo.functions.scalars.keyed_uniform`),
 so results do not depend on partitioning and repeats of a row get the same draw. All
@@ -9,11 +9,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigilo.functions.scalars import (MICROS_PER_DAY, MICROS_PER_SECOND, clamp, is_valid_double,
-                                      keyed_normal, keyed_uniform, seeded_salt, utc_day, utc_instant)
+from vigilo.functions.scalars import is_valid_double, keyed_uniform, seeded_salt, utc_day, utc_instant
 
 
 def draw(key: str | Column, name: str, seed: int | None) -> Column:
@@ -21,67 +20,6 @@ def draw(key: str | Column, name: str, seed: int | None) -> Column:
     return keyed_uniform(key, seeded_salt(name, seed))
 
 
-def gaussian(key: str | Column, name: str, seed: int | None) -> Column:
-    return keyed_normal(key, seeded_salt(name + "_a", seed), seeded_salt(name + "_b", seed))
-
-
-def synth_uniform_int(key, k: int, name: str = "int", seed: int | None = None) -> Column:
-    """Uniform integer in ``[0, k)``."""
-    return F.floor(draw(key, name, seed) * k).cast("int")
-
-
-def synth_event_time(key, anchor: str, days: int, seed: int | None = None) -> Column:
-    """Spread rows over ``days`` days after ``anchor`` by day index, hour and minute."""
-    day = synth_uniform_int(key, days, "day", seed)
-    hour = synth_uniform_int(key, 24, "hour", seed)
-    minute = synth_uniform_int(key, 60, "minute", seed)
-    offset = (day.cast("long") * MICROS_PER_DAY + hour.cast("long") * 3600 * MICROS_PER_SECOND
-              + minute.cast("long") * 60 * MICROS_PER_SECOND)
-    return F.timestamp_micros(F.unix_micros(utc_instant(anchor)) + offset)
-
-
-def synth_gaussian(key, mean: float, sd: float, lo: float | None = None, hi: float | None = None,
-                   places: int | None = None, name: str = "gauss", seed: int | None = None) -> Column:
-    """Normal column, optionally clamped and rounded."""
-    x = clamp(F.lit(mean) + F.lit(sd) * gaussian(key, name, seed), lo, hi)
-    return F.round(x, places) if places is not None else x
-
-
-def synth_lognormal(key, mu: float, sigma: float, cap: float, name: str = "lognorm", seed: int | None = None) -> Column:
-    """Log-normal column with a cap."""
-    return F.least(F.lit(cap), F.exp(F.lit(mu) + F.lit(sigma) * gaussian(key, name, seed)))
-
-
-def synth_weighted_category(key, weights: dict[str, float], name: str = "cat", seed: int | None = None) -> Column:
-    """Weighted category from one draw and cumulative cut points."""
-    u = draw(key, name, seed)
-    total = sum(weights.values())
-    items = list(weights.items())
-    out: Column | None = None
-    acc = 0.0
-    for value, w in items[:-1]:
-        acc += w / total
-        out = F.when(u < acc, F.lit(value)) if out is None else out.when(u < acc, F.lit(value))
-    last = F.lit(items[-1][0])
-    return last if out is None else out.otherwise(last)
-
-
-def synth_correlated_feature(key, coefs: dict[str, float], intercept: float, sd: float,
-                             lo: float | None = None, hi: float | None = None, name: str = "corr",
-                             seed: int | None = None) -> Column:
-    """Linear mix of other columns plus normal noise, clamped."""
-    x: Column = F.lit(intercept)
-    for c, b in coefs.items():
-        x = x + F.lit(b) * F.col(c)
-    return clamp(x + F.lit(sd) * gaussian(key, name, seed), lo, hi)
-
-
-def synth_record_key(id_col, prefix: str, width: int) -> Column:
-    """Prefix plus zero-padded id; never truncates ids longer than ``width``."""
-    s = F.col(id_col).cast("string") if isinstance(id_col, str) else id_col.cast("string")
-    return F.concat(F.lit(prefix), F.when(F.length(s) >= width, s).otherwise(F.lpad(s, width, "0")))
-
-
 def assign_model_version(df: DataFrame, ts: str, at, old: str, new: str, out: str = "expected_model") -> DataFrame:
     """Model that should have scored each row: ``new`` from ``at`` (inclusive), else ``old``."""
     t = F.col(ts)
@@ -98,10 +36,6 @@ def logistic_score(terms: dict[str, tuple[float, float]], intercept: float) -> C
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-logit))
 
 
-def threshold_classify(score: Column, threshold: float) -> Column:
-    return F.when(score.isNotNull(), (score >= F.lit(threshold)).cast("int"))
-
-
 def inject_mean_shift(df: DataFrame, column: str, where: Column, delta: float, cap: float | None = None) -> DataFrame:
     """Add ``delta`` to valid values on matching rows, capped; invalid values stay."""
     x = F.col(column)
@@ -158,70 +92,3 @@ def on_utc_day(ts: str, day: str) -> Column:
 def at_or_after(ts: str, instant: str) -> Column:
     """Rows at or after a UTC instant (``'YYYY-MM-DD hh:mm:ss'``)."""
     return F.col(ts) >= utc_instant(instant)
-
-
-# Parameters of the fly-ball demonstration log: feature distributions, category weights,
-# the true catch logit and the planted rollout and bad-batch faults.
-FIELDER_WEIGHTS = {"CF": 0.22, "LF": 0.20, "RF": 0.20, "SS": 0.10, "2B": 0.08, "3B": 0.07, "1B": 0.07,
-                   "P": 0.03, "C": 0.03}
-
-
-def synth_inference_log(spark: SparkSession, n: int, days: int = 35, change_day: int = 22, bad_day: int = 28,
-                        anchor: str = "2026-03-02 00:00:00", partitions: int = 16, seed: int = 42,
-                        venues: dict[str, float] | None = None) -> DataFrame:
-    """A labelled classifier log of any size with a planted rollout and a bad batch.
-
-    From ``change_day`` the measured speed reads 4 higher and a second model over-predicts
-    (logit bias 1.2); on ``bad_day`` 40% of hang times are blank and 10% of angles read -15.
-    """
-    venues = venues or {"North Field": 0.40, "Harbour Park": 0.15, "Mesa Grounds": 0.15,
-                        "Lakeside Yard": 0.15, "Canyon Park": 0.10, "Summit Stadium": 0.05}
-    k = "id"
-    df = spark.range(0, n, numPartitions=partitions)
-    df = df.withColumns({
-        "day_idx": synth_uniform_int(k, days, "day", seed),
-        "launch_angle_raw": synth_gaussian(k, 25.0, 12.0, name="angle", seed=seed),
-        "base_speed": synth_gaussian(k, 88.0, 12.0, 50.0, 120.0, name="speed", seed=seed),
-        "spray_angle": synth_gaussian(k, 0.0, 20.0, -50.0, 50.0, places=1, name="spray", seed=seed),
-        "fielder_position": synth_weighted_category(k, FIELDER_WEIGHTS, "fielder", seed),
-        "venue": synth_weighted_category(k, venues, "venue", seed),
-        "fielder_start_distance": F.round(synth_lognormal(k, 3.2, 0.5, 130.0, "start", seed), 1),
-    })
-    df = df.withColumns({
-        "regime": F.col("day_idx") >= change_day,
-        "event_timestamp": synth_event_time(k, anchor, days, seed),
-        "hang_time_true": synth_correlated_feature(k, {"launch_angle_raw": 0.06, "base_speed": 0.015}, 0.0, 0.4,
-                                                   1.0, 7.0, "hang", seed),
-        "hit_distance": F.round(synth_correlated_feature(k, {"base_speed": 3.2, "launch_angle_raw": 1.5}, -128.0,
-                                                         25.0, 50.0, 450.0, "dist", seed), 0),
-    })
-    df = df.withColumns({
-        "event_timestamp": F.timestamp_micros(F.unix_micros(utc_instant(anchor))
-                                              + F.col("day_idx").cast("long") * MICROS_PER_DAY
-                                              + F.pmod(F.unix_micros("event_timestamp"), F.lit(MICROS_PER_DAY))),
-        "launch_speed": F.round(F.least(F.lit(122.0), F.col("base_speed") + F.when(F.col("regime"), 4.0).otherwise(0.0)), 1),
-        "logit_true": F.lit(0.5) + F.lit(1.4) * (F.col("hang_time_true") - 2.8)
-        - F.lit(0.09) * (F.col("fielder_start_distance") - 26.0),
-    })
-    df = df.withColumns({
-        "hard_label": (F.col("logit_true") >= 0).cast("int"),
-        "model_logit": F.col("logit_true") + F.when(F.col("regime"), 1.2).otherwise(0.0)
-        + F.lit(0.10) * gaussian(k, "score", seed),
-    })
-    df = df.withColumns({
-        "actual_caught": F.when(draw(k, "noise", seed) < 0.05, F.lit(1) - F.col("hard_label")).otherwise(F.col("hard_label")),
-        "caught_probability": F.round(F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("model_logit"))), 4),
-        "model_version": F.when(F.col("regime"), F.lit("fly_v2")).otherwise(F.lit("fly_v1")),
-        "_bad": F.col("day_idx") == bad_day,
-    })
-    df = df.withColumns({
-        "predicted_caught": (F.col("caught_probability") >= 0.5).cast("int"),
-        "hang_time": F.when(F.col("_bad") & (draw(k, "null", seed) < 0.4), F.lit(None).cast("double"))
-        .otherwise(F.round("hang_time_true", 2)),
-        "launch_angle": F.when(F.col("_bad") & (draw(k, "outlier", seed) < 0.10), F.lit(-15.0))
-        .otherwise(F.round("launch_angle_raw", 1)),
-        "play_id": synth_record_key(k, "SYN", 12),
-    })
-    return df.select("play_id", "event_timestamp", "model_version", "launch_speed", "launch_angle", "hang_time",
-                     "spray_angle", "hit_distance", "fielder_position", "fielder_start_distance", "venue",
-                     "caught_probability", "predicted_caught", "actual_caught")

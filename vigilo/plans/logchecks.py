@@ -7,6 +7,8 @@ monitor can be shown to catch them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from vigilo.operators import hygiene as H
 from vigilo.operators import summaries as S
 from vigilo.operators import synth as G
 from vigilo.plans.monitoring import play_log
-from vigilo.sources.tables import read_table, run_dir, shared_dir, table_location
+from vigilo.sources.tables import materialize, quote, read_table, source_id, table_location
 from vigilo.spec import PLAY_LOG
 
 SEED = 7
@@ -53,27 +55,22 @@ def daily_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inference_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-row verdict; good rows go to a clean table, bad rows to a quarantine table."""
-    checked = H.validate_rows(play_log(spark, data_dir), registry(spark, data_dir))
-    write_validated(checked, "play_inference_clean", "play_inference_quarantine")
+    checked = materialize(H.validate_rows(play_log(spark, data_dir), registry(spark, data_dir)))
+    write_validated(checked, source_id(data_dir), "play_inference_clean", "play_inference_quarantine")
     return checked.select("play_id", "ingested_at", "valid", "reason")
 
 
-def write_validated(checked: DataFrame, clean: str, quarantine: str) -> None:
-    """Write valid rows and quarantined rows, partitioned by UTC ingest day.
+def write_validated(checked: DataFrame, batch: str, clean: str, quarantine: str) -> None:
+    """Add a batch's valid rows to one table and the others, with their reason, to another.
 
-    Partitions are replaced, not appended (dynamic partition overwrite), so rerunning the
-    same input never adds a row twice.
+    Both tables are partitioned by batch. A rerun of a batch replaces its own partition and
+    leaves those of all other batches alone, whatever days their rows are from.
     """
-    from vigilo.functions.scalars import utc_day
-
-    spark = checked.sparkSession
-    day = utc_day("ingested_at").cast("date").alias("ingest_date")
-    data_cols = [c for c in checked.columns if c not in ("valid", "reason")]
-    good = checked.where(F.col("valid")).select(*data_cols, day)
-    bad = checked.where(~F.col("valid")).select(*data_cols, "reason", day)
+    good = checked.where("valid").drop("valid", "reason")
+    bad = checked.where("NOT valid").drop("valid")
     for frame, name in ((good, clean), (bad, quarantine)):
-        (frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("ingest_date").parquet(table_location(spark, name)))
+        (frame.withColumn("batch", F.lit(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(table_location(checked.sparkSession, name)))
 
 
 def duplicate_plays_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,29 +78,28 @@ def duplicate_plays_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_play_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the log into a table keyed by play id; the newest write wins."""
-    return upsert_latest(play_log(spark, data_dir), "play_inference_latest", "play_id", "ingested_at")
+    """Merge the log into its table of current plays, keyed by play id; the newest write wins."""
+    return upsert_latest(play_log(spark, data_dir), f"play_inference_latest_{source_id(data_dir)}", "play_id", "ingested_at")
 
 
 def upsert_latest(batch: DataFrame, name: str, key: str, ts: str) -> DataFrame:
     """Merge ``batch`` into the table ``name`` so it keeps one newest row per key.
 
-    The merge is a ``max_by`` over the union of the stored table and the batch, written to a
-    fresh version folder; the table is then pointed at it. Older versions never replace
-    newer ones, and a rerun of the same batch gives the same table.
+    The merged rows are written to a fresh folder, and one statement then points the table at
+    it. A stop at any time leaves the table as it was or as it should be. Older versions never
+    replace newer ones, and a rerun of the same batch gives the same table.
     """
     spark = batch.sparkSession
-    base = table_location(spark, name)
-    current = None
-    if spark.catalog.tableExists(name):
-        current = spark.table(name)
-    merged_input = batch if current is None else current.unionByName(batch)
-    merged = H.latest_versions(merged_input, key, ts)
-    import uuid
-    path = f"{base}/v_{uuid.uuid4().hex}"
+    exists = spark.catalog.tableExists(name)
+    merged = H.latest_versions(spark.table(name).unionByName(batch) if exists else batch, key, ts)
+    path = f"{table_location(spark, name)}/v_{uuid.uuid4().hex}"
     merged.write.mode("error").parquet(path)
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:n)", args={"n": name})
-    spark.catalog.createTable(name, path=path, source="parquet")
+    if exists:
+        location = path.replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {quote(name)} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=path, source="parquet")
     return spark.table(name)
 
 
@@ -115,13 +111,6 @@ def model_version_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.model_version_check(play_log(spark, data_dir), registry(spark, data_dir), "model_version", "event_timestamp")
 
 
-def monitor_refresh(spark: SparkSession, data_dir: str, since: str = "2026-04-03 00:00:00") -> DataFrame:
-    """Windows whose metrics or consecutive drift change after rows written since ``since``."""
-    from vigilo.functions.scalars import utc_instant
-
-    return H.refresh_windows(play_log(spark, data_dir), "ingested_at", "event_timestamp", utc_instant(since))
-
-
 # ---- planted faults ----------------------------------------------------------------------
 
 def inject_mean_shift(spark: SparkSession, data_dir: str) -> DataFrame:

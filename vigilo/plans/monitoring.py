@@ -15,7 +15,7 @@ from vigilo.operators import profile as P
 from vigilo.operators import quality as Q
 from vigilo.operators.groups import Grouping, null_safe_join
 from vigilo.plans.inference import PAIR_KEYS, InferenceMonitor
-from vigilo.sources.tables import read_table, table_overwrite
+from vigilo.sources.tables import read_table, save_windows
 from vigilo.spec import PLAY_BASELINE, PLAY_LOG
 
 DAY = "1 day"
@@ -180,7 +180,7 @@ def profile_metrics_frame(m: InferenceMonitor) -> DataFrame:
 def profile_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble the profile table, save it as ``play_inference_profile_metrics``, read it back."""
     m = play_monitor(spark, data_dir, with_baseline=True)
-    return table_overwrite(profile_metrics_frame(m), f"{PLAY_LOG.table}_profile_metrics")
+    return save_windows(profile_metrics_frame(m), f"{PLAY_LOG.table}_profile_metrics")
 
 
 def time_series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,7 +349,7 @@ def drift_metrics_frame(m: InferenceMonitor) -> DataFrame:
 def drift_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble the drift table, save it as ``play_inference_drift_metrics``, read it back."""
     m = play_monitor(spark, data_dir, with_baseline=True)
-    return table_overwrite(drift_metrics_frame(m), f"{PLAY_LOG.table}_drift_metrics")
+    return save_windows(drift_metrics_frame(m), f"{PLAY_LOG.table}_drift_metrics")
 
 
 def drift_ks_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

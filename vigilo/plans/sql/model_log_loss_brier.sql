@@ -5,10 +5,10 @@ WITH base AS (
 )
 SELECT window_start,
        CASE WHEN grouping(model_version) = 0 THEN model_version END AS model_version,
-       grouping(model_version) = 1 AS all_models, count(*)::BIGINT AS n,
-       avg(-(actual_caught * ln(least(greatest(caught_probability, 1e-15), 1 - 1e-15))
-             + (1 - actual_caught) * ln(1 - least(greatest(caught_probability, 1e-15), 1 - 1e-15)))) AS log_loss,
-       avg(power(caught_probability - actual_caught, 2)) AS brier
-FROM base
-WHERE actual_caught IS NOT NULL AND isfinite(caught_probability) AND caught_probability BETWEEN 0 AND 1
+       grouping(model_version) = 1 AS all_models, count(p)::BIGINT AS n,
+       avg(-(actual_caught * ln(least(greatest(p, 1e-15), 1 - 1e-15))
+             + (1 - actual_caught) * ln(1 - least(greatest(p, 1e-15), 1 - 1e-15)))) FILTER (WHERE p IS NOT NULL) AS log_loss,
+       avg(power(p - actual_caught, 2)) AS brier
+FROM (SELECT *, CASE WHEN actual_caught IS NOT NULL AND isfinite(caught_probability) AND caught_probability BETWEEN 0 AND 1
+                     THEN caught_probability END AS p FROM base)
 GROUP BY GROUPING SETS ((window_start, model_version), (window_start))

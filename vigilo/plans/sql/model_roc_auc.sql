@@ -5,10 +5,11 @@ WITH base AS (
 ), s AS (
   SELECT window_start,
        CASE WHEN grouping(model_version) = 0 THEN model_version END AS model_version,
-       grouping(model_version) = 1 AS all_models, caught_probability AS score,
-         count(*) FILTER (WHERE actual_caught = 1) AS pos, count(*) FILTER (WHERE actual_caught <> 1) AS neg
-  FROM base WHERE actual_caught IS NOT NULL AND isfinite(caught_probability)
-  GROUP BY GROUPING SETS ((window_start, model_version, caught_probability), (window_start, caught_probability))
+       grouping(model_version) = 1 AS all_models, score,
+         count(*) FILTER (WHERE score IS NOT NULL AND actual_caught = 1) AS pos,
+         count(*) FILTER (WHERE score IS NOT NULL AND actual_caught <> 1) AS neg
+  FROM (SELECT *, CASE WHEN actual_caught IS NOT NULL AND isfinite(caught_probability) THEN caught_probability END AS score FROM base)
+  GROUP BY GROUPING SETS ((window_start, model_version, score), (window_start, score))
 ), c AS (
   SELECT *, coalesce(sum(neg) OVER (PARTITION BY window_start, model_version, all_models ORDER BY score
                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below

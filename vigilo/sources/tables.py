@@ -7,6 +7,7 @@ executor can reach), and registered in the session catalog under their monitor n
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -16,30 +17,7 @@ from pyspark.sql import functions as F
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` (column pruning and filters push into the scan)."""
-    return spread(spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Use every core on a table stored in fewer splits than the cluster has cores.
-
-    A table of many files already scans in parallel and is returned unchanged; a table of a
-    few large row groups is dealt round-robin to ``defaultParallelism`` partitions so the
-    per-row work after the scan (unpivots, partial aggregates) is not left to one core.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def table_scan(spark: SparkSession, name: str) -> DataFrame:
-    """Read a catalog table by full or short name."""
-    return spark.table(name)
-
-
-def range_source(spark: SparkSession, n: int, partitions: int) -> DataFrame:
-    """Ids ``0..n-1`` in a set number of partitions."""
-    return spark.range(0, n, numPartitions=partitions)
+    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -80,6 +58,34 @@ def table_location(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tables/{safe}"
 
 
+#: Metric tables have one partition for each day on which windows begin.
+PARTITION = "window_date"
+
+
+def with_window_date(df: DataFrame) -> DataFrame:
+    return df.withColumn(PARTITION, F.col("window_start").cast("date"))
+
+
+def save_windows(df: DataFrame, name: str) -> DataFrame:
+    """Replace a metric table and return it as ``df`` had it.
+
+    Every writer of a metric table uses this layout, so a refresh can replace single days.
+    The windows of a day land in one file, and the write uses every core. Each save gets a fresh
+    folder, so no day of an earlier save shows up again. The table keeps the overwrite mode as
+    an option of its own: later inserts replace only the days they write.
+    """
+    spark = df.sparkSession
+    (with_window_date(df).repartition(PARTITION).write.mode("overwrite").format("parquet")
+     .option("path", f"{table_location(spark, name)}/v_{uuid.uuid4().hex}").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PARTITION).saveAsTable(name))
+    return spark.table(name).select(df.columns)
+
+
+def source_id(data_dir: str) -> str:
+    """Short stable name of a data folder, so that state kept for two folders never mixes."""
+    return hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def table_overwrite(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace a table's rows and schema, then return the read-back.
 
@@ -128,11 +134,3 @@ def session_table_name(spark: SparkSession, catalog: str, schema: str, table: st
 def quote(identifier: str) -> str:
     """Back-quote one identifier part, doubling embedded back-quotes."""
     return "`" + identifier.replace("`", "``") + "`"
-
-
-def no_rows_like(df: DataFrame) -> DataFrame:
-    return df.limit(0)
-
-
-def lit_null(dtype: str):
-    return F.lit(None).cast(dtype)
