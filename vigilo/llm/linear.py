@@ -7,6 +7,7 @@ sparse rows, whose size doesn't depend on the length of a text; tasks then score
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -61,24 +62,26 @@ def describe(rows: DataFrame, features: Callable[[pa.Array], list[Features]]) ->
 
 
 class Sample:
-    """Sparse rows of a bounded sample, in the driver's memory."""
+    """Sparse rows of a bounded sample, in the driver's memory. They are read a few hundred at a time."""
 
     def __init__(self, rows: list):
-        rows = sorted(rows, key=lambda r: (r["label"], bytes(r["at"]), bytes(r["value"])))
+        rows.sort(key=lambda r: (r["label"], zlib.crc32(r["at"]), zlib.crc32(r["value"])))
         self.labels = np.array([r["label"] for r in rows])
         self.at = [np.frombuffer(r["at"], np.uint32) for r in rows]
         self.value = [np.frombuffer(r["value"], np.float32) for r in rows]
 
-    def part(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        held = np.flatnonzero(which)
-        if not len(held):
-            return np.zeros(0, np.uint32), np.zeros(0, np.float32), np.zeros(0, np.int64)
-        owner = np.repeat(np.arange(len(held)), [len(self.at[i]) for i in held])
-        return np.concatenate([self.at[i] for i in held]), np.concatenate([self.value[i] for i in held]), owner
+    def parts(self, held: np.ndarray, size: int = 256) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        """For some of the rows at a time: their place among ``held``, and the features, values and owners of these."""
+        for low in range(0, len(held), size):
+            rows = held[low : low + size]
+            owner = np.repeat(np.arange(len(rows)), [len(self.at[i]) for i in rows])
+            yield slice(low, low + len(rows)), np.concatenate([self.at[i] for i in rows]), np.concatenate([self.value[i] for i in rows]), owner
 
     def scores(self, weights: np.ndarray, which: np.ndarray) -> np.ndarray:
-        at, value, owner = self.part(which)
-        return np.bincount(owner, weights[at] * value, minlength=int(which.sum()))
+        out = np.zeros(int(which.sum()))
+        for place, at, value, owner in self.parts(np.flatnonzero(which)):
+            out[place] = np.bincount(owner, weights[at] * value, minlength=place.stop - place.start)
+        return out
 
 
 def fit(sample: Sample, which: np.ndarray, positive: np.ndarray, hinge: bool = False, kinds: int = 4, rounds: int = 60) -> np.ndarray:
@@ -87,20 +90,19 @@ def fit(sample: Sample, which: np.ndarray, positive: np.ndarray, hinge: bool = F
     Minimises logistic loss, or squared hinge loss (a support vector machine), plus a small
     square penalty, by full gradients with a step per weight.
     """
-    at, value, owner = sample.part(which)
+    held = np.flatnonzero(which)
     sign = np.where(positive[which], 1.0, -1.0)
     each = np.where(sign > 0, 0.5 / max((sign > 0).sum(), 1), 0.5 / max((sign < 0).sum(), 1))
-    used, at = np.unique(at, return_inverse=True)
-    weights, seen = np.zeros(len(used)), np.full(len(used), 1e-12)
-    for _ in range(rounds if len(used) else 0):
-        margin = sign * np.bincount(owner, weights[at] * value, minlength=len(sign))
-        slope = -2 * np.maximum(0, 1 - margin) if hinge else -1 / (1 + np.exp(np.clip(margin, -30, 30)))
-        gradient = np.bincount(at, (slope * sign * each)[owner] * value, minlength=len(used)) + 1e-7 * weights
+    weights, seen = np.zeros(kinds << BITS), np.full(kinds << BITS, 1e-12)
+    for _ in range(rounds):
+        gradient = 1e-7 * weights
+        for place, at, value, owner in sample.parts(held):
+            margin = sign[place] * np.bincount(owner, weights[at] * value, minlength=place.stop - place.start)
+            slope = -2 * np.maximum(0, 1 - margin) if hinge else -1 / (1 + np.exp(np.clip(margin, -30, 30)))
+            gradient += np.bincount(at, (slope * sign[place] * each[place])[owner] * value, minlength=len(weights))
         seen += gradient**2
         weights -= gradient / np.sqrt(seen)
-    out = np.zeros(kinds << BITS, np.float32)
-    out[used] = weights
-    return out
+    return weights.astype(np.float32)
 
 
 def calibrate(scores: np.ndarray, positive: np.ndarray) -> tuple[float, float]:

@@ -22,7 +22,8 @@ from vigilo.llm.words import hash_spans, mixed, run_hashes, slices, sum_by_text,
 
 #: At most so many labelled documents of either class are used for fitting.
 LABELLED = 1500
-KEEP_FROM = 0.5
+#: A document is rejected only when the model is 90% sure that it is bad.
+KEEP_FROM = 0.1
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
