@@ -34,10 +34,11 @@ FILE_IDS = 8 << 20
 def to_file(doc_ids: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> bytes:
     """A file's bytes. ``ids`` must not be empty; each document's ids follow those before it."""
     values, shares = frequencies(ids)
-    places = np.searchsorted(values, ids)
+    place_of = np.zeros(int(values[-1]) + 1, np.int32)
+    place_of[values] = np.arange(len(values))
     lengths = np.minimum(len(ids) - np.arange(0, len(ids), BLOCK), BLOCK)
-    rows = np.zeros(len(lengths) * BLOCK, np.int64)
-    rows[: len(ids)] = places
+    rows = np.zeros(len(lengths) * BLOCK, np.int32)
+    rows[: len(ids)] = place_of[ids]
     blocks = encode(rows.reshape(-1, BLOCK), lengths, shares)
     arrays = [doc_ids.astype("<i8"), sizes.astype("<i8"), values.astype("<u4"), shares.astype("<u4"), np.array([len(b) for b in blocks], "<u4"), np.array([zlib.crc32(b) for b in blocks], "<u4")]
     head = json.dumps({"ids": len(ids), "block": BLOCK, "arrays": [[a.dtype.str, len(a)] for a in arrays]}).encode()
