@@ -59,7 +59,7 @@ def ends(trust_2: np.ndarray, trust_1: np.ndarray, differ: np.ndarray) -> tuple[
 def common(below: np.ndarray, ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the shares that order 0 gives these ids begin and end, after the other orders' shares."""
     rest = TOTAL - ends
-    return ends + (below[ids] * rest >> SCALE), ends + (below[ids + 1] * rest >> SCALE)
+    return ends + (below.take(ids) * rest >> SCALE), ends + (below.take(ids + 1) * rest >> SCALE)
 
 
 class Order:
@@ -74,11 +74,11 @@ class Order:
     def expect(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The id that each block expects, and how often such an expectation held."""
         self.at = self.base + (context & (self.slots - 1))
-        held = self.held[self.at]
+        held = self.held.take(self.at)
         self.hits = held & 3
         self.level = self.levels + self.hits
         self.next = held >> 2
-        self.trust = self.right[self.level]
+        self.trust = self.right.take(self.level)
         return self.next, self.trust
 
     def learn(self, ids: np.ndarray, hit: np.ndarray) -> None:
@@ -213,7 +213,7 @@ def decode(blocks: list[bytes], lengths: np.ndarray, shares: np.ndarray) -> np.n
     for row, block, n in zip(digits, blocks, sizes, strict=True):
         row[:n] = to_digits(block)
     code = (digits[:, 0].astype(np.uint64) << np.uint64(40)) | (digits[:, 1].astype(np.uint64) << DIGIT) | digits[:, 2]
-    span, read = np.full(len(blocks), 1 << 60, np.uint64), np.full(len(blocks), 3)
+    span, read = np.full(len(blocks), 1 << 60, np.uint64), np.arange(len(blocks)) * digits.shape[1] + 3  # places in all digits
     owner = np.repeat(np.arange(len(shares), dtype=np.int32), shares)
     out = np.zeros((len(blocks), int(lengths[0])), np.uint32)
     for step in range(int(lengths[0])):
@@ -224,13 +224,13 @@ def decode(blocks: list[bytes], lengths: np.ndarray, shares: np.ndarray) -> np.n
         ids = np.where(in_2, next_2, next_1).astype(np.int64)
         first, end = np.where(in_2, 0, end_2), np.where(in_2, end_2, end_1)
         rare = np.flatnonzero(at >= end_1)
-        ends = end_1[rare]
-        ids[rare] = owner[(((at[rare] - ends + 1) << SCALE) - 1) // (TOTAL - ends)]
-        first[rare], end[rare] = mixer.common(ids[rare], ends)
+        ends = end_1.take(rare)
+        ids[rare] = found = owner.take((((at.take(rare) - ends + 1) << SCALE) - 1) // (TOTAL - ends))
+        first[rare], end[rare] = mixer.common(found, ends)
         code -= unit * first.view(np.uint64)
         span = unit * (end - first).view(np.uint64)
         small = np.flatnonzero(span <= LOW)
-        code[small] = (code[small] << DIGIT) | digits[small, read[small]]
+        code[small] = (code.take(small) << DIGIT) | digits.take(read.take(small))
         span[small] <<= DIGIT
         read[small] += 1
         mixer.update(ids)
