@@ -47,7 +47,7 @@ def odd() -> str:
     return os.path.join(data_root(), "odd")
 
 
-TABLES = ("play_inference", "play_baseline", "model_versions", "monitors", "alert_rules")
+TABLES = ("play_inference", "play_baseline", "model_versions", "monitors", "alert_rules", "feature_revisions", "distance_inference")
 
 
 def duck(data_dir: str):

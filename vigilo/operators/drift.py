@@ -129,6 +129,25 @@ def ks_statistic(paired_values: DataFrame, keys: list[str]) -> DataFrame:
                       F.col("_C").cast("long").alias("n_current"), F.col("_P").cast("long").alias("n_compared"))
 
 
+def wasserstein_distance(paired_values: DataFrame, keys: list[str]) -> DataFrame:
+    """Earth mover's distance per pair and column: the area between both distribution functions.
+
+    Takes what :func:`ks_statistic` takes. Between two neighbouring values both functions are
+    flat, so each value adds their gap times the way to the next value.
+    """
+    part = Window.partitionBy(*keys, "column_name")
+    ordered = part.orderBy("value")
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    t = paired_values.select("*", F.sum("cur").over(part).alias("_C"), F.sum("cmp").over(part).alias("_P"),
+                             F.sum("cur").over(so_far).alias("_fc"), F.sum("cmp").over(so_far).alias("_fp"),
+                             (F.lead("value").over(ordered) - F.col("value")).alias("_way"))
+    gap = F.abs(F.try_divide(F.col("_fc").cast("double"), F.col("_C")) - F.try_divide(F.col("_fp").cast("double"), F.col("_P")))
+    agg = t.groupBy(*keys, "column_name").agg(F.sum(gap * F.coalesce("_way", F.lit(0.0))).alias("_area"),
+                                              F.first("_C").alias("n_current"), F.first("_P").alias("n_compared"))
+    ok = (F.col("n_current") > 0) & (F.col("n_compared") > 0)
+    return agg.select(*keys, "column_name", F.when(ok, F.col("_area")).alias("wasserstein_distance"), "n_current", "n_compared")
+
+
 def stat_changes(cur: DataFrame, cmp: DataFrame, join_keys: list[str], cmp_keys: list[str] | None = None) -> DataFrame:
     """Current minus compared for count, percent_null, avg and percentiles.
 

@@ -110,6 +110,21 @@ def log_loss_brier(cells: DataFrame, g: Grouping) -> DataFrame:
                       safe_div(F.col("_br"), F.col("n")).alias("brier"))
 
 
+def error_cells(df: DataFrame, g: Grouping, prediction_col: str, label_col: str) -> DataFrame:
+    """Per cell: rows, rows whose prediction and label are both valid, and their summed errors."""
+    p, y = F.col(prediction_col).cast("double"), F.col(label_col).cast("double")
+    e = F.when(is_valid_double(p) & is_valid_double(y), p - y)
+    return with_cell_keys(df, g).groupBy(*g.cell_cols()).agg(
+        F.count(F.lit(1)).alias("count"), F.count(e).alias("labelled"), F.sum(F.abs(e)).alias("_ae"), F.sum(e * e).alias("_se"))
+
+
+def mean_errors(cells: DataFrame, g: Grouping) -> DataFrame:
+    """Mean absolute and mean squared error per group; NULL where no row counts."""
+    agg = rollup(cells, g, [F.sum(c).alias(c) for c in ("count", "labelled", "_ae", "_se")])
+    return agg.select("*", safe_div(F.col("_ae"), F.col("labelled")).alias("mean_absolute_error"),
+                      safe_div(F.col("_se"), F.col("labelled")).alias("mean_squared_error")).drop("_ae", "_se")
+
+
 def reliability(df: DataFrame, g: Grouping, score_col: str, label_col: str, bins: int = 10) -> DataFrame:
     """Reliability table: per group and score bin, mean score against observed rate, plus ECE."""
     s = F.col(score_col).cast("double")

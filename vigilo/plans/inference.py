@@ -23,7 +23,7 @@ from vigilo.operators import profile as P
 from vigilo.operators import quality as Q
 from vigilo.operators.groups import Grouping, key_names, null_safe_join
 from vigilo.sources.tables import materialize
-from vigilo.spec import MonitorSpec
+from vigilo.spec import REGRESSION, MonitorSpec
 
 PAIR_KEYS = ["model_version", "all_models", "slice_key", "slice_value"]
 
@@ -59,7 +59,7 @@ class InferenceMonitor:
         self._edge_source = edge_source if edge_source is not None else log
         self._input_kept = input_kept
         self._baseline_kept = baseline_kept
-        self.quality = bool(spec.prediction_col and spec.label_col)
+        self.quality = bool(spec.prediction_col and spec.label_col) and spec.problem_type != REGRESSION
 
     # ---- groups and column statistics -------------------------------------------------
     @cached_property

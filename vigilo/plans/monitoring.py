@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vigilo.operators import drift as D
 from vigilo.operators import profile as P
 from vigilo.operators import quality as Q
-from vigilo.operators.groups import Grouping, null_safe_join
+from vigilo.operators.groups import Grouping, null_safe_join, rollup
 from vigilo.plans.inference import PAIR_KEYS, InferenceMonitor
 from vigilo.sources.tables import read_table, save_windows
 from vigilo.spec import PLAY_BASELINE, PLAY_LOG
@@ -352,26 +352,34 @@ def drift_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_windows(drift_metrics_frame(m), f"{PLAY_LOG.table}_drift_metrics")
 
 
+def _consecutive_values(m: InferenceMonitor) -> DataFrame:
+    """Per consecutive pair, continuous column and exact value: rows now and in the window before."""
+    keys = m.pair_keys
+    hist = m.numeric_hist.where(F.col("column_name").isin(m.continuous))
+    per_group = rollup(hist, m.g, [F.sum("n").alias("n")], extra=["column_name", "value"]).withColumnRenamed("value", "bin")
+    return D.pair_bins_consecutive(per_group, m.pairs, keys, m.granularity).withColumnRenamed("bin", "value")
+
+
+def _of_every_pair(m: InferenceMonitor, measured: DataFrame, name: str) -> DataFrame:
+    """One row per consecutive pair and continuous column, with 0 values where none was measured."""
+    rows = m._all_columns_per_pair(m.pairs).where(F.col("column_name").isin(m.continuous))
+    out = null_safe_join(rows, measured, ["window_start", *m.pair_keys, "column_name"], "left")
+    return out.select("window_start", *m.pair_keys, "column_name", name,
+                      *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in ("n_current", "n_compared")])
+
+
 def drift_ks_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-sample KS statistic of continuous columns between consecutive unsliced windows."""
     m = play_monitor(spark, data_dir, slices=(), columns=continuous_columns(spark, data_dir))
-    keys = ["model_version", "all_models"]
-    hist = m.numeric_hist.where(F.col("column_name").isin(m.continuous))
-    from vigilo.operators.groups import rollup
-    per_group = rollup(hist, m.g, [F.sum("n").alias("n")], extra=["column_name", "value"]).drop("slice_key", "slice_value")
-    cur = per_group.select("window_start", *keys, "column_name", "value", F.col("n").alias("cur"), F.lit(0).cast("long").alias("cmp"))
-    prev = per_group.select(D.next_window_start(F.col("window_start"), DAY).alias("window_start"), *keys, "column_name",
-                            "value", F.lit(0).cast("long").alias("cur"), F.col("n").alias("cmp"))
-    summed = (cur.unionByName(prev).groupBy("window_start", *keys, "column_name", "value")
-              .agg(F.sum("cur").alias("cur"), F.sum("cmp").alias("cmp")))
-    pairs = m.pairs.select("window_start", *keys)
-    paired = null_safe_join(summed, pairs.withColumn("_p", F.lit(1)), ["window_start", *keys]).drop("_p")
-    ks = D.ks_statistic(paired, ["window_start", *keys])
-    rows = pairs.withColumn("column_name", F.explode(F.array(*[F.lit(c) for c in m.continuous])))
-    out = null_safe_join(rows, ks, ["window_start", *keys, "column_name"], "left")
-    return out.select("window_start", *keys, "column_name", "ks_statistic",
-                      F.coalesce("n_current", F.lit(0)).cast("long").alias("n_current"),
-                      F.coalesce("n_compared", F.lit(0)).cast("long").alias("n_compared"))
+    ks = D.ks_statistic(_consecutive_values(m), ["window_start", *m.pair_keys])
+    return _of_every_pair(m, ks, "ks_statistic").drop("slice_key", "slice_value")
+
+
+def drift_wasserstein_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earth mover's distance of continuous columns between consecutive windows: drift in their own units."""
+    m = play_monitor(spark, data_dir, columns=continuous_columns(spark, data_dir))
+    distance = D.wasserstein_distance(_consecutive_values(m), ["window_start", *m.pair_keys])
+    return _of_every_pair(m, distance, "wasserstein_distance")
 
 
 def drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -399,7 +407,7 @@ def score_drift_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per unsliced daily group: labelled share and how late rows were logged."""
-    from vigilo.operators.groups import rollup, with_cell_keys
+    from vigilo.operators.groups import with_cell_keys
 
     m = unsliced_monitor(spark, data_dir)
     lag = (F.unix_micros("ingested_at") - F.unix_micros("event_timestamp")).cast("double")
@@ -416,7 +424,7 @@ def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimated_accuracy_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy expected from calibrated scores, beside measured accuracy."""
     from vigilo.functions.scalars import is_valid_double
-    from vigilo.operators.groups import rollup, with_cell_keys
+    from vigilo.operators.groups import with_cell_keys
 
     m = unsliced_monitor(spark, data_dir)
     s, p, y = F.col("caught_probability"), F.col("predicted_caught"), F.col("actual_caught")

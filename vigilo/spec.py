@@ -23,6 +23,7 @@ OTHER = "other"
 INFERENCE = "INFERENCE"
 TIME_SERIES = "TIME_SERIES"
 SNAPSHOT = "SNAPSHOT"
+REGRESSION = "REGRESSION"
 
 
 @dataclass(frozen=True)
@@ -54,8 +55,8 @@ class MonitorSpec:
     def column_kinds(self, schema: T.StructType) -> dict[str, str]:
         """Kind of every column: key, timestamp, model, discrete, continuous or other.
 
-        Strings, booleans, the prediction and the label are discrete; other numbers are
-        continuous. Keys, timestamps, the model id and nested types get null counts only.
+        Strings, booleans, and a classifier's prediction and label are discrete; other numbers
+        are continuous. Keys, timestamps, the model id and nested types get null counts only.
         """
         kinds: dict[str, str] = {}
         for f in schema.fields:
@@ -66,7 +67,7 @@ class MonitorSpec:
                 kinds[name] = MODEL
             elif isinstance(dt, TIME_TYPES):
                 kinds[name] = TIMESTAMP
-            elif name in (self.prediction_col, self.label_col):
+            elif name in (self.prediction_col, self.label_col) and self.problem_type != REGRESSION:
                 kinds[name] = DISCRETE
             elif isinstance(dt, (T.StringType, T.BooleanType)):
                 kinds[name] = DISCRETE
@@ -107,6 +108,18 @@ PLAY_LOG = MonitorSpec(
 
 PLAY_BASELINE = "play_baseline"
 
+# Roles of the carry-distance regression model's log, whose model id has a name of its own.
+DISTANCE_LOG = MonitorSpec(
+    table="distance_inference",
+    timestamp_col="event_timestamp",
+    model_col="model_id",
+    prediction_col="predicted_distance",
+    label_col="actual_distance",
+    problem_type=REGRESSION,
+    slices=("venue",),
+    key_cols=("prediction_id",),
+)
+
 
 @dataclass(frozen=True)
 class TableNames:
