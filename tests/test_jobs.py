@@ -10,7 +10,7 @@ import pytest
 
 from tests.conftest import duck, norm, spark_rows
 from vigilo.operators.calibration import pava
-from vigilo.plans import admin, logchecks, monitoring
+from vigilo.plans import admin, logchecks, monitoring, regression
 from vigilo.plans.oracles import oracle_queries
 
 
@@ -150,6 +150,29 @@ def test_alert_evaluation(spark, sf01):
     assert out[53]["value"] == pytest.approx(by_flag[False])
 
 
+def test_teardown_drops_what_the_monitor_saved(spark, sf001):
+    monitoring.profile_metrics(spark, sf001)
+    assert spark.catalog.tableExists("quality.play_inference_profile_metrics")
+    admin.monitor_teardown(spark, sf001)
+    assert not spark.catalog.tableExists("quality.play_inference_profile_metrics")
+
+
+def test_setup_makes_the_monitors_schema_current(spark, sf001):
+    spark.catalog.setCurrentDatabase("default")
+    admin.namespace_setup(spark, sf001)
+    assert spark.catalog.currentDatabase() == "quality"
+
+
+def test_regression_monitor(spark, sf001):
+    rows = regression.regression_monitor(spark, sf001)
+    quality = regression.regression_quality(spark, sf001)
+    assert rows.where("column_name = ':table'").count() == quality.count()
+    assert rows.count() == quality.count() * (1 + len(monitoring.read_table(spark, sf001, "distance_inference").columns))
+    drifted = {r[0] for r in rows.where("js_distance IS NOT NULL").select("column_name").distinct().collect()}
+    assert drifted == {"launch_speed", "launch_angle", "predicted_distance", "actual_distance", "venue"}
+    assert "model_id" in spark.table("distance_inference_drift_metrics").columns
+
+
 def test_teardown_lists_both_metric_tables(spark, sf01):
     rows = spark_rows(admin.monitor_teardown(spark, sf01))
     assert sorted(r[1] for r in rows) == ["drift", "profile"]

@@ -15,6 +15,7 @@ from vigilo.operators import profile as P
 from vigilo.operators import quality as Q
 from vigilo.operators.groups import Grouping, null_safe_join, rollup
 from vigilo.plans.inference import PAIR_KEYS, InferenceMonitor
+from vigilo.plans.namespaces import use_monitor_namespace
 from vigilo.sources.tables import read_table, save_windows
 from vigilo.spec import PLAY_BASELINE, PLAY_LOG
 
@@ -179,6 +180,7 @@ def profile_metrics_frame(m: InferenceMonitor) -> DataFrame:
 
 def profile_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble the profile table, save it as ``play_inference_profile_metrics``, read it back."""
+    use_monitor_namespace(spark, data_dir)
     m = play_monitor(spark, data_dir, with_baseline=True)
     return save_windows(profile_metrics_frame(m), f"{PLAY_LOG.table}_profile_metrics")
 
@@ -348,6 +350,7 @@ def drift_metrics_frame(m: InferenceMonitor) -> DataFrame:
 
 def drift_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble the drift table, save it as ``play_inference_drift_metrics``, read it back."""
+    use_monitor_namespace(spark, data_dir)
     m = play_monitor(spark, data_dir, with_baseline=True)
     return save_windows(drift_metrics_frame(m), f"{PLAY_LOG.table}_drift_metrics")
 

@@ -124,6 +124,14 @@ def create_schema(spark: SparkSession, catalog: str, schema: str) -> str:
     return qualified
 
 
+def use_schema(spark: SparkSession, catalog: str, schema: str) -> None:
+    """Create a schema if absent and make it the session's current one."""
+    create_schema(spark, catalog, schema)
+    if catalog_exists(spark, catalog):
+        spark.catalog.setCurrentCatalog(catalog)
+    spark.catalog.setCurrentDatabase(quote(schema))
+
+
 def session_table_name(spark: SparkSession, catalog: str, schema: str, table: str) -> str:
     """The quoted name a session uses for ``catalog.schema.table`` (see :func:`create_schema`)."""
     if catalog_exists(spark, catalog):
