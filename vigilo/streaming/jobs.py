@@ -10,13 +10,9 @@ the number of windows x models.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vigilo.functions.scalars import safe_div, utc_day, valid_double
 from vigilo.operators.hygiene import validate_rows
@@ -120,54 +116,33 @@ def latest_result(spark: SparkSession, out_dir: str, schema: str | T.StructType)
     return spark.read.parquet(os.path.join(out_dir, f"batch_id={max(ids)}"))
 
 
-def _first_arrival_fn(ts: str):
-    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in pdfs:
-                pass
-            return
-        best = None
-        for pdf in pdfs:
-            cand = pdf.loc[[pdf[ts].idxmin()]]
-            if best is None or cand[ts].iloc[0] < best[ts].iloc[0]:
-                best = cand
-        if best is not None:
-            state.update((True,))
-            yield best
-    return fn
-
-
 def dedup_first_arrival(stream: DataFrame, key: str, ts: str, out_dir: str, checkpoint: str, run: bool = True):
     """Emit each key once: its least-``ts`` row among the first batch that holds it.
 
     Arrival order follows ``ts``, so later re-scores and retries are dropped whenever they
-    arrive. The per-key flag lives in the state store (checkpointed).
+    arrive. The keys written by earlier batches are the job's memory: a batch that is replayed
+    looks only at those before it. Rows without ``ts`` come last; a null key counts as a key.
     """
-    # pandas -> Arrow turns NaN into NULL, so doubles cross the Python step as exact text
-    # (Spark's double-to-string cast round-trips, NaN and infinities included).
-    floats = {f.name: f.dataType for f in stream.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
-    encoded = stream.withColumns({c: F.col(c).cast("string") for c in floats}) if floats else stream
-    deduped = encoded.groupBy(key).applyInPandasWithState(
-        _first_arrival_fn(ts), encoded.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
-    if floats:
-        deduped = deduped.withColumns({c: F.col(c).cast(t) for c, t in floats.items()})
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
+        row = F.struct(F.col(ts).isNull(), F.col(ts), F.struct("*").alias("row"))
+        first = batch.groupBy(F.col(key).alias("_key")).agg(F.min(row)["row"].alias("row")).select("row.*")
+        earlier = read_batches(batch.sparkSession, out_dir, batch.schema, before=batch_id).select(F.col(key).alias("_seen"))
+        fresh = first.join(earlier, F.col(key).eqNullSafe(F.col("_seen")), "left_anti")
+        fresh.write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
 
-    q = (deduped.writeStream.outputMode("append").foreachBatch(write)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q = (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
     if run:
         _drain(q)
     return q
 
 
-def read_batches(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
-    """All batch outputs of an append-mode job, without the batch id column."""
+def read_batches(spark: SparkSession, out_dir: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """Outputs of an append-mode job without the batch id column: all, or those of batches ``before`` one."""
     from pyspark.errors import AnalysisException
 
     try:
         df = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])).parquet(out_dir)
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    return df.drop("batch_id")
+    return (df if before is None else df.where(F.col("batch_id") < before)).drop("batch_id")
