@@ -16,12 +16,13 @@ linked when the Jaccard similarity of their sets is at least the threshold.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilo.llm.components import components
@@ -36,6 +37,8 @@ TARGET_RECALL = 0.9999
 #: values, texts at similarity 0.8 practically never fall under it.
 LOOSE = 0.5
 TILE = 1024
+#: Bits of the map that marks candidates; it takes 8 MB at any number of documents.
+BITS = 1 << 26
 
 
 def prefix_length(similarity: float, trees: int = TREES, label: int = LABEL, recall: float = TARGET_RECALL) -> int:
@@ -179,6 +182,28 @@ def verify(groups: DataFrame, texts: DataFrame, similarity: float, words: int) -
     return whole.unionByName(parts.groupBy("rep").agg(F.sum("links").alias("links")).join(joined, "rep"))
 
 
+def marked(keys: DataFrame, key: str) -> Callable[[Column], Column]:
+    """A test that holds for every value of ``key`` and for few other ones, unless there are very many keys.
+
+    It spares a shuffle the rows that a join would drop; the join must still follow.
+    """
+    def bit(value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(BITS))
+
+    place = keys.select(bit(F.col(key)).alias("bit"))
+    bytes_set = place.groupBy(F.shiftright("bit", 3).alias("at")).agg(F.bit_or(F.expr("shiftleft(1, cast(bit & 7 as int))")).alias("bits")).toArrow()
+    bitmap = np.zeros(BITS // 8, np.uint8)
+    bitmap[bytes_set["at"].to_numpy()] = bytes_set["bits"].to_numpy()
+    shared = keys.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.pandas_udf("boolean")
+    def test(bits: pd.Series) -> pd.Series:
+        at = bits.to_numpy()
+        return pd.Series((shared.value[at >> 3] >> (at & 7)) & 1 == 1)
+
+    return lambda value: test(bit(value))
+
+
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY, words: int = WORDS) -> DataFrame:
     """One row per row of ``docs`` (``doc_id, text``): its class of near copies.
 
@@ -193,7 +218,7 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, words: int = WO
     reps = materialize(filled.groupBy("copy").agg(F.min("doc_id").alias("rep"), F.count("*").alias("n_copies"), *first))
     groups = components(forest_ties(reps)).withColumnRenamed("node", "rep")
     wanted = materialize(groups.join(reps.select("rep", "copy"), "rep"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("rep"), text_or_empty().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("rep"), text_or_empty().alias("text")).where(marked(wanted, "rep")(F.col("rep")))
     texts = texts.withColumn("copy", F.unhex(F.md5(F.col("text").cast("binary")))).join(wanted.select("rep", "copy"), ["rep", "copy"], "left_semi").dropDuplicates(["rep", "copy"])
     classes = verify(wanted.select("rep", "root"), texts.select("rep", "text"), similarity, words)
     known = reps.select("copy", "rep", "n_copies").join(classes, "rep", "left")
