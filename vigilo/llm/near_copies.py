@@ -7,9 +7,11 @@ linked when the Jaccard similarity of their sets is at least the threshold.
 2. Every representative gets one label of MinHash values per tree. In a tree, texts that share
    a prefix of their labels sit under one trie node. Prefixes start at full length and are
    shortened until pairs at the threshold meet in some tree with the target probability.
-3. Under each node, texts are tied to the node's first and last leaf in trie order if their
-   signatures agree loosely. This takes a number of ties linear in the texts, however large a
-   node is; the connected components of the ties are the candidate groups.
+3. Under each node, from the shortened prefix down to the full label, texts are tied to the
+   node's first and last leaf in trie order if their signatures agree loosely. Two close texts
+   among many that share only a passage with them meet under a deeper node, where fewer others
+   are. This takes a number of ties linear in the texts, however large a node is; the connected
+   components of the ties are the candidate groups.
 4. Inside each candidate group all sets are compared exactly. A large group is dealt out as
    pairs of tiles, so one task holds two tiles at most and no row per pair is ever written.
 """
@@ -49,6 +51,11 @@ def prefix_length(similarity: float, trees: int = TREES, label: int = LABEL, rec
     return length
 
 
+def rest_bits(length: int) -> int:
+    """Bits that each value after a prefix of this length has in a number of 64 bits."""
+    return min(32, 64 // max(LABEL - length, 1))
+
+
 def text_runs(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the word runs of each text, repeats included, and where each text's runs start."""
     data, cuts = text_bytes(texts)
@@ -70,10 +77,12 @@ def sign(docs: DataFrame, similarity: float = SIMILARITY, words: int = WORDS) ->
     """Forest labels of every text.
 
     ``copy`` is a key of the whole text. For each tree, ``prefixes`` holds the label's shortened
-    prefix as one number and ``rests`` what follows it, which orders the leaves under a node.
+    prefix as one number and ``rests`` the values after it, which lead to the deeper nodes: each
+    value's last bits, as many as fit (see :func:`rest_bits`), the first value on top.
     ``sketch`` has one byte of every MinHash value. A text without words has null in all three.
     """
     length = prefix_length(similarity)
+    bits = rest_bits(length)
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,7 +95,9 @@ def sign(docs: DataFrame, similarity: float = SIMILARITY, words: int = WORDS) ->
                 prefix = labels[:, :, 0]
                 for k in range(1, length):
                     prefix = mixed(prefix) + labels[:, :, k]
-                rest = labels[:, :, min(length, LABEL - 1)] << np.uint64(31)
+                rest = np.zeros_like(prefix)
+                for k in range(length, LABEL):
+                    rest |= (labels[:, :, k] & np.uint64((1 << bits) - 1)) << np.uint64(64 - bits * (k - length + 1))
                 sketch = pa.FixedSizeBinaryArray.from_buffers(pa.binary(TREES * LABEL), len(values), [None, pa.py_buffer(np.ascontiguousarray(values.astype(np.uint8)))])
                 part = batch.slice(first, last - first)
                 columns = [part.column("doc_id"), part.column("copy")]
@@ -112,13 +123,23 @@ def loosely_alike(pairs: DataFrame, least: float = LOOSE) -> DataFrame:
     return pairs.select("a", "b", "left", "right").mapInArrow(kept, "a long, b long")
 
 
-def forest_ties(reps: DataFrame) -> DataFrame:
-    """Candidate ties ``a, b`` between representatives ``rep, prefixes, rests, sketch``."""
-    leaves = reps.select("rep", F.posexplode(F.arrays_zip("prefixes", "rests")).alias("tree", "leaf")).select("rep", "tree", "leaf.prefixes", "leaf.rests")
+def under_nodes(leaves: DataFrame, node: list[str]) -> DataFrame:
+    """The leaves that share a node with others, with its first and last text ``low`` and ``high`` in trie order."""
     place = F.struct("rests", "rep")
-    nodes = leaves.groupBy("tree", "prefixes").agg(F.min(place).alias("low"), F.max(place).alias("high"))
-    nodes = nodes.where("low.rep <> high.rep").select("tree", "prefixes", F.col("low.rep").alias("low"), F.col("high.rep").alias("high"))
-    met = leaves.join(nodes, ["tree", "prefixes"]).select("rep", F.explode(F.array("low", "high")).alias("end"))
+    nodes = leaves.groupBy(node).agg(F.min(place).alias("low"), F.max(place).alias("high"))
+    nodes = nodes.where("low.rep <> high.rep").select(*node, F.col("low.rep").alias("low"), F.col("high.rep").alias("high"))
+    return leaves.join(nodes, node)
+
+
+def forest_ties(reps: DataFrame, length: int) -> DataFrame:
+    """Candidate ties ``a, b`` between representatives ``rep, prefixes, rests, sketch`` with prefixes of this length."""
+    leaves = reps.select("rep", F.posexplode(F.arrays_zip("prefixes", "rests")).alias("tree", "leaf")).select("rep", "tree", "leaf.prefixes", "leaf.rests")
+    met = materialize(under_nodes(leaves, ["tree", "prefixes"]))
+    ends = met.select("rep", "low", "high")
+    for depth in range(1, LABEL - length + 1):
+        deeper = met.drop("low", "high").withColumn("way", F.shiftrightunsigned("rests", 64 - depth * rest_bits(length)))
+        ends = ends.unionByName(under_nodes(deeper, ["tree", "prefixes", "way"]).select("rep", "low", "high"))
+    met = ends.select("rep", F.explode(F.array("low", "high")).alias("end"))
     ties = met.where("rep <> end").select(F.least("rep", "end").alias("a"), F.greatest("rep", "end").alias("b")).distinct()
     left = reps.select(F.col("rep").alias("a"), F.col("sketch").alias("left"))
     right = reps.select(F.col("rep").alias("b"), F.col("sketch").alias("right"))
@@ -216,7 +237,7 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, words: int = WO
     filled = signed.where("sketch IS NOT NULL AND doc_id IS NOT NULL")
     first = [F.first(c).alias(c) for c in ("prefixes", "rests", "sketch")]
     reps = materialize(filled.groupBy("copy").agg(F.min("doc_id").alias("rep"), F.count("*").alias("n_copies"), *first))
-    groups = components(forest_ties(reps)).withColumnRenamed("node", "rep")
+    groups = components(forest_ties(reps, prefix_length(similarity))).withColumnRenamed("node", "rep")
     wanted = materialize(groups.join(reps.select("rep", "copy"), "rep"))
     texts = docs.select(F.col("doc_id").cast("long").alias("rep"), text_or_empty().alias("text")).where(marked(wanted, "rep")(F.col("rep")))
     texts = texts.withColumn("copy", F.unhex(F.md5(F.col("text").cast("binary")))).join(wanted.select("rep", "copy"), ["rep", "copy"], "left_semi").dropDuplicates(["rep", "copy"])
