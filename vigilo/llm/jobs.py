@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilo.llm import language, mixing, near_copies, packing, personal, quality, secret_scan, token_files, warc
+from vigilo.llm import language, mixing, near_copies, packing, personal, quality, repeats, secret_scan, spelling, token_files, vector_codes, warc
 from vigilo.llm.tables import documents, run_dir
 
 
@@ -66,3 +66,19 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near copies that each document belongs to."""
     return near_copies.near_copies(documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document belong to passages of earlier ones, and a digest of the others."""
+    found = repeats.without_repeats(documents(spark, data_dir))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of all documents with their near words and most common forms."""
+    return spelling.spelling_variants(documents(spark, data_dir))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short codes of all embeddings, with their errors."""
+    return vector_codes.codes_and_errors(documents(spark, data_dir, "embeddings"))
