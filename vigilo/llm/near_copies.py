@@ -27,6 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigilo.llm.bitmaps import bit_map, is_set
 from vigilo.llm.components import components
 from vigilo.llm.tables import materialize, text_or_empty
 from vigilo.llm.words import hash_spans, mixed, run_hashes, slices, text_bytes, text_column, word_spans
@@ -41,8 +42,6 @@ LOOSE = 0.5
 TILE = 1024
 #: Bits of the map that marks candidates; it takes 8 MB at any number of documents.
 BITS = 1 << 26
-#: The map is put together in blocks of so many bits, 4 KB each.
-BLOCK_BITS = 1 << 15
 
 
 def prefix_length(similarity: float, trees: int = TREES, label: int = LABEL, recall: float = TARGET_RECALL) -> int:
@@ -205,18 +204,6 @@ def verify(groups: DataFrame, texts: DataFrame, similarity: float, words: int) -
     return whole.unionByName(parts.groupBy("rep").agg(F.sum("links").alias("links")).join(joined, "rep"))
 
 
-def bit_blocks(places: DataFrame) -> DataFrame:
-    """``block, bits``: the set bits ``bit`` of the map as blocks of bytes, lowest bit first; blocks without any are left out."""
-
-    def packed(key: tuple, group: pa.Table) -> pa.Table:
-        held = np.zeros(BLOCK_BITS, bool)
-        held[group["bit"].to_numpy() % BLOCK_BITS] = True
-        return pa.table({"block": pa.array([key[0].as_py()], pa.int64()), "bits": pa.array([np.packbits(held, bitorder="little").tobytes()], pa.binary())})
-
-    blocks = places.distinct().withColumn("block", F.floor(F.col("bit") / BLOCK_BITS))
-    return blocks.groupBy("block").applyInArrow(packed, "block long, bits binary")
-
-
 def marked(keys: DataFrame, key: str) -> Callable[[Column], Column]:
     """A test that holds for every value of ``key`` and for few other ones, unless there are very many keys.
 
@@ -225,16 +212,11 @@ def marked(keys: DataFrame, key: str) -> Callable[[Column], Column]:
     def bit(value: Column) -> Column:
         return F.pmod(F.xxhash64(value), F.lit(BITS))
 
-    bitmap = np.zeros((BITS // BLOCK_BITS, BLOCK_BITS // 8), np.uint8)
-    for row in bit_blocks(keys.select(bit(F.col(key)).alias("bit"))).collect():
-        bitmap[row.block] = np.frombuffer(row.bits, np.uint8)
-    bitmap = bitmap.ravel()
-    shared = keys.sparkSession.sparkContext.broadcast(bitmap)
+    shared = keys.sparkSession.sparkContext.broadcast(bit_map(keys.select(bit(F.col(key)).alias("bit")), BITS))
 
     @F.pandas_udf("boolean")
     def test(bits: pd.Series) -> pd.Series:
-        at = bits.to_numpy()
-        return pd.Series((shared.value[at >> 3] >> (at & 7)) & 1 == 1)
+        return pd.Series(is_set(shared.value, bits.to_numpy()))
 
     return lambda value: test(bit(value))
 

@@ -3,13 +3,16 @@
 1. Every window of 13 words picks one of its five-word runs, its anchor, by a fixed order in which
    frequent runs come last. Neighbouring windows with the same anchor form a piece of text. Equal
    windows pick equal anchors, so a passage only has to be searched for among pieces of its anchor.
-2. Equal pieces become one row with the least and greatest doc_id, first inside each task, then
+2. Pieces whose anchor only one document has are left out. A bitmap of the other anchors does this
+   before texts are shuffled. It has a bounded size: on very large inputs it passes more pieces than
+   needed, which costs time and never a result.
+3. Equal pieces become one row with the least and greatest doc_id, first inside each task, then
    overall. A passage that stands in a third of all documents is then a few rows.
-3. Anchors are dealt out in shards. Each shard has an FM-index over its pieces, and a backward
+4. Anchors are dealt out in shards. Each shard has an FM-index over its pieces, and a backward
    search of the same pieces finds the first document of every window.
-4. The answers go back to the documents by the pieces' hashes, and covered words are removed.
+5. The answers go back to the documents by the pieces' hashes, and covered words are removed.
 
-Words are told apart by 64-bit hashes inside a piece, and pieces by 128 bits.
+Words are told apart by 64-bit hashes, pieces by their anchor's hash and one of all their words.
 """
 
 from __future__ import annotations
@@ -19,9 +22,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigilo.llm.bitmaps import BLOCK_BITS, bit_map, is_set
 from vigilo.llm.fm_index import FMIndex
 from vigilo.llm.tables import materialize, text_or_empty
 from vigilo.llm.words import FACTOR, hash_spans, mixed, powers, run_hashes, slices, text_bytes, text_column, word_spans
@@ -30,6 +35,10 @@ WINDOW = 13
 ANCHOR = 5
 #: A run of words is frequent when it makes up this share of all runs or more, so there are few of them.
 SHARE = 1 / 100_000
+#: Bits of the map for each anchor in it, and the most bits a map has (64 MB).
+BITS_EACH, MOST_BITS = 16, 1 << 29
+#: Equal pieces are joined in one task over so many bytes of text.
+TOGETHER = 32 << 20
 #: A shard takes whole anchors until it has so many bytes of text.
 SHARD_BYTES = 16 << 20
 
@@ -72,7 +81,7 @@ def span_hashes(words: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.nda
 
 
 class Pieces:
-    """The pieces of some texts: words ``begin`` to ``end``, anchor ``key`` and hashes ``one`` and ``two``."""
+    """The pieces of some texts: words ``begin`` to ``end``, hashes ``key`` of the anchor and ``whole`` of all words."""
 
     def __init__(self, texts: pa.Array, frequent: np.ndarray):
         self.data, cuts = text_bytes(texts)
@@ -96,8 +105,11 @@ class Pieces:
         self.text, self.begin = text[heads], self.firsts[text[heads]] + inside[heads]
         self.end = self.begin + lengths + WINDOW - 1
         self.key = best[heads].view(np.int64)
-        self.one = span_hashes(words, self.begin, self.end).view(np.int64)
-        self.two = span_hashes(mixed(words + np.uint64(1)), self.begin, self.end).view(np.int64)
+        self.whole = span_hashes(words, self.begin, self.end).view(np.int64)
+
+    def known(self, shared: np.ndarray) -> np.ndarray:
+        """Whether each piece's anchor is in a map of shared anchors."""
+        return is_set(shared, self.key & (8 * len(shared) - 1))
 
     def spelled(self, chosen: np.ndarray) -> pa.Array:
         """The words of the chosen pieces, each followed by one space."""
@@ -112,24 +124,57 @@ class Pieces:
         return pa.Array.from_buffers(pa.large_binary(), len(count), [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(letters)]).cast(pa.binary())
 
 
-def distinct_pieces(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``key, one, two, words, least, most``: each different piece with the least and greatest doc_id that has it."""
+def shared_anchors(docs: DataFrame, frequent: np.ndarray) -> np.ndarray:
+    """A bitmap of the anchors that stand in more than one row of ``docs``, and of few others."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = text_column(batch, "text")
+            for first, last in slices(texts):
+                found = Pieces(texts.slice(first, last - first), frequent)
+                order = np.lexsort((found.text, found.key))
+                key, text = found.key[order], found.text[order]
+                heads = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
+                several = np.maximum.reduceat(text, heads) > np.minimum.reduceat(text, heads) if len(key) else np.zeros(0, bool)
+                yield pa.RecordBatch.from_arrays([pa.array(key[heads]), pa.array(several)], ["key", "several"])
+
+    anchors = docs.select("text").mapInArrow(cut, "key long, several boolean").groupBy("key").agg((F.max("several") | (F.count("*") > 1)).alias("shared"))
+    shared = materialize(anchors.where("shared").select("key"))
+    size = min(max(1 << (BITS_EACH * shared.count()).bit_length(), BLOCK_BITS), MOST_BITS)
+    return bit_map(shared.select(F.col("key").bitwiseAND(F.lit(size - 1)).alias("bit")), size)
+
+
+def distinct_pieces(docs: DataFrame, frequent: np.ndarray, shared: Broadcast) -> DataFrame:
+    """``key, whole, words, least, most``: each different piece of a shared anchor with the least and greatest doc_id that has it."""
+
+    def joined(held: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+        rows = pa.concat_tables(held)
+        key, whole, owner = (rows[c].to_numpy() for c in ("key", "whole", "owner"))
+        order = np.lexsort((whole, key))
+        key, whole, owner = key[order], whole[order], owner[order]
+        heads = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (whole[1:] != whole[:-1]))[: len(key)])
+        if len(heads):
+            columns = [key[heads], whole[heads], rows["words"].take(pa.array(order[heads])).combine_chunks(), np.minimum.reduceat(owner, heads), np.maximum.reduceat(owner, heads)]
+            yield from pa.table([pa.array(c) for c in columns], ["key", "whole", "words", "least", "most"]).to_batches(max_chunksize=50_000)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
             texts, ids = text_column(batch, "text"), batch.column("doc_id").to_numpy()
             for first, last in slices(texts):
                 found = Pieces(texts.slice(first, last - first), frequent)
-                if not len(found.key):
-                    continue
-                order = np.lexsort((found.two, found.one))
-                one, two, owner = found.one[order], found.two[order], ids[first:last][found.text[order]]
-                heads = np.flatnonzero(np.concatenate(([True], (one[1:] != one[:-1]) | (two[1:] != two[:-1]))))
-                columns = [found.key[order[heads]], one[heads], two[heads], found.spelled(order[heads]), np.minimum.reduceat(owner, heads), np.maximum.reduceat(owner, heads)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "one", "two", "words", "least", "most"])
+                chosen = np.flatnonzero(found.known(shared.value))
+                spelled = found.spelled(chosen)
+                held.append(pa.table([pa.array(c) for c in (found.key[chosen], found.whole[chosen], spelled, ids[first:last][found.text[chosen]])], ["key", "whole", "words", "owner"]))
+                size += spelled.nbytes
+                if size > TOGETHER:
+                    yield from joined(held)
+                    held, size = [], 0
+        if held:
+            yield from joined(held)
 
-    pieces = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL").mapInArrow(cut, "key long, one long, two long, words binary, least long, most long")
-    return pieces.repartition("key").groupBy("key", "one", "two", "words").agg(F.min("least").alias("least"), F.max("most").alias("most"))
+    pieces = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL").mapInArrow(cut, "key long, whole long, words binary, least long, most long")
+    return pieces.repartition("key").groupBy("key", "whole", "words").agg(F.min("least").alias("least"), F.max("most").alias("most"))
 
 
 def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -151,7 +196,7 @@ def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def first_documents(pieces: DataFrame) -> DataFrame:
-    """``one, two, firsts``: for each window of a piece, the least doc_id of all documents that have its words.
+    """``key, whole, firsts``: for each window of a piece, the least doc_id of all documents that have its words.
 
     Pieces whose windows are all new in every document that has them are left out.
     """
@@ -175,9 +220,9 @@ def first_documents(pieces: DataFrame) -> DataFrame:
             chosen = repeated[owner]
             lists = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(windows[repeated]))).astype(np.int32), pa.array(first[chosen]))
             answers = shard.filter(pa.array(repeated)).combine_chunks()
-            yield pa.RecordBatch.from_arrays([answers["one"].combine_chunks(), answers["two"].combine_chunks(), lists], ["one", "two", "firsts"])
+            yield pa.RecordBatch.from_arrays([answers["key"].combine_chunks(), answers["whole"].combine_chunks(), lists], ["key", "whole", "firsts"])
 
-    return pieces.sortWithinPartitions("key").mapInArrow(searched, "one long, two long, firsts array<long>")
+    return pieces.sortWithinPartitions("key").mapInArrow(searched, "key long, whole long, firsts array<long>")
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
@@ -186,24 +231,29 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     ``copy`` is a key of the whole text, so documents that share a doc_id stay apart.
     """
     frequent = frequent_runs(docs)
-    answers = materialize(first_documents(distinct_pieces(docs, frequent)))
+    shared = docs.sparkSession.sparkContext.broadcast(shared_anchors(docs, frequent))
+    answers = materialize(first_documents(distinct_pieces(docs, frequent, shared)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = text_column(batch, "text")
             for first, last in slices(texts):
                 found = Pieces(texts.slice(first, last - first), frequent)
-                part = batch.slice(first, last - first).select(["doc_id", "copy"]).take(pa.array(found.text))
-                columns = [*part.columns, pa.array(found.begin - found.firsts[found.text]), pa.array(found.one), pa.array(found.two)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "copy", "begin", "one", "two"])
+                chosen = found.known(shared.value)
+                text = found.text[chosen]
+                part = batch.slice(first, last - first).select(["doc_id", "copy"]).take(pa.array(text))
+                begin = (found.begin[chosen] - found.firsts[text]).astype(np.int32)
+                columns = [*part.columns, pa.array(begin), pa.array(found.key[chosen]), pa.array(found.whole[chosen])]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "copy", "begin", "key", "whole"])
 
-    pieces = with_copy(docs).where("doc_id IS NOT NULL").mapInArrow(cut, "doc_id long, copy binary, begin long, one long, two long")
-    hit = pieces.join(answers, ["one", "two"]).select("doc_id", "copy", "begin", F.posexplode("firsts").alias("k", "first")).where("first < doc_id")
-    return hit.groupBy("doc_id", "copy").agg(F.sort_array(F.collect_set(F.col("begin") + F.col("k"))).alias("windows"))
+    pieces = with_copy(docs).where("doc_id IS NOT NULL").mapInArrow(cut, "doc_id long, copy long, begin int, key long, whole long")
+    hit = pieces.join(answers, ["key", "whole"]).select("doc_id", "copy", "begin", F.posexplode("firsts").alias("k", "first")).where("first < doc_id")
+    return hit.groupBy("doc_id", "copy").agg(F.collect_set(F.col("begin") + F.col("k")).alias("windows"))
 
 
 def with_copy(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).withColumn("copy", F.unhex(F.md5(F.col("text").cast("binary"))))
+    """``doc_id, text, copy``, where ``copy`` tells texts apart that share a doc_id."""
+    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).withColumn("copy", F.xxhash64("text"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
