@@ -8,10 +8,10 @@ linked when the Jaccard similarity of their sets is at least the threshold.
    a prefix of their labels sit under one trie node. Prefixes start at full length and are
    shortened until pairs at the threshold meet in some tree with the target probability.
 3. Under each node, from the shortened prefix down to the full label, texts are tied to the
-   node's first and last leaf in trie order if their signatures agree loosely. Two close texts
+   node's texts of least and greatest number if their signatures agree loosely. Two close texts
    among many that share only a passage with them meet under a deeper node, where fewer others
-   are. This takes a number of ties linear in the texts, however large a node is; the connected
-   components of the ties are the candidate groups.
+   are. Nodes that hold the same texts in several trees have the same ends, so a text in a large
+   group of copies has few ties; the connected components of the ties are the candidate groups.
 4. Inside each candidate group all sets are compared exactly. A large group is dealt out as
    pairs of tiles, so one task holds two tiles at most and no row per pair is ever written.
 """
@@ -125,10 +125,8 @@ def loosely_alike(pairs: DataFrame, least: float = LOOSE) -> DataFrame:
 
 
 def under_nodes(leaves: DataFrame, node: list[str]) -> DataFrame:
-    """The leaves that share a node with others, with its first and last text ``low`` and ``high`` in trie order."""
-    place = F.struct("rests", "rep")
-    nodes = leaves.groupBy(node).agg(F.min(place).alias("low"), F.max(place).alias("high"))
-    nodes = nodes.where("low.rep <> high.rep").select(*node, F.col("low.rep").alias("low"), F.col("high.rep").alias("high"))
+    """The leaves that share a node with others, with the node's texts of least and greatest number, ``low`` and ``high``."""
+    nodes = leaves.groupBy(node).agg(F.min("rep").alias("low"), F.max("rep").alias("high")).where("low < high")
     return leaves.join(nodes, node)
 
 
@@ -221,33 +219,53 @@ def marked(keys: DataFrame, key: str) -> Callable[[Column], Column]:
     return lambda value: test(bit(value))
 
 
+def classes(docs: DataFrame, similarity: float, words: int) -> DataFrame:
+    """``doc_id, copy, class_id, class_copy, n_links, n_copies`` for each row of ``docs``.
+
+    ``copy`` is a key of the row's text; ``class_id`` and ``class_copy`` name the document that stands for its class.
+    """
+    signed = materialize(sign(docs, similarity, words))
+    filled = signed.where("sketch IS NOT NULL AND doc_id IS NOT NULL")
+    first = [F.first(c).alias(c) for c in ("prefixes", "rests", "sketch")]
+    reps = filled.groupBy("copy").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies"), *first)
+    reps = materialize(reps.withColumn("rep", F.monotonically_increasing_id()))
+    groups = components(forest_ties(reps, prefix_length(similarity))).withColumnRenamed("node", "rep")
+    wanted = materialize(groups.join(reps.select("rep", "first_id", "copy"), "rep"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("first_id"), text_or_empty().alias("text")).where(marked(wanted, "first_id")(F.col("first_id")))
+    texts = texts.withColumn("copy", F.unhex(F.md5(F.col("text").cast("binary")))).join(wanted.select("rep", "first_id", "copy"), ["first_id", "copy"]).dropDuplicates(["rep"])
+    found = materialize(verify(wanted.select("rep", "root"), texts.select("rep", "text"), similarity, words))
+    known = reps.select("rep", "copy", "first_id", "n_copies").join(found, "rep", "left").withColumn("class", F.coalesce("class_id", "rep")).drop("class_id")
+    heads = known.groupBy("class").agg(F.min(F.struct("first_id", "copy")).alias("head"))
+    known = known.join(heads, "class").select("copy", F.col("head.first_id").alias("class_id"), F.col("head.copy").alias("class_copy"), F.coalesce("links", F.lit(0)).alias("n_links"), "n_copies")
+    alone = signed.where("sketch IS NULL OR doc_id IS NULL").select("doc_id", "copy", F.col("doc_id").alias("class_id"), F.col("copy").alias("class_copy"), F.lit(0).cast("long").alias("n_links"), F.lit(1).cast("long").alias("n_copies"))
+    return filled.select("doc_id", "copy").join(known, "copy").select(alone.columns).unionByName(alone)
+
+
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY, words: int = WORDS) -> DataFrame:
     """One row per row of ``docs`` (``doc_id, text``): its class of near copies.
 
     ``class_id`` is the least doc_id of the class, ``n_links`` the number of different texts that
     reach the similarity with this one, ``n_copies`` the number of rows with exactly this text.
     Chains count: texts belong to one class when links connect them. A null, empty or blank text
-    is alone in its class. A row without doc_id has a null class. Other columns are ignored.
+    is alone in its class. Rows that share a doc_id are told apart by their texts. A row without doc_id
+    has a null class. Other columns are ignored.
     """
-    signed = materialize(sign(docs, similarity, words))
-    filled = signed.where("sketch IS NOT NULL AND doc_id IS NOT NULL")
-    first = [F.first(c).alias(c) for c in ("prefixes", "rests", "sketch")]
-    reps = materialize(filled.groupBy("copy").agg(F.min("doc_id").alias("rep"), F.count("*").alias("n_copies"), *first))
-    groups = components(forest_ties(reps, prefix_length(similarity))).withColumnRenamed("node", "rep")
-    wanted = materialize(groups.join(reps.select("rep", "copy"), "rep"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("rep"), text_or_empty().alias("text")).where(marked(wanted, "rep")(F.col("rep")))
-    texts = texts.withColumn("copy", F.unhex(F.md5(F.col("text").cast("binary")))).join(wanted.select("rep", "copy"), ["rep", "copy"], "left_semi").dropDuplicates(["rep", "copy"])
-    classes = verify(wanted.select("rep", "root"), texts.select("rep", "text"), similarity, words)
-    known = reps.select("copy", "rep", "n_copies").join(classes, "rep", "left")
-    known = known.select("copy", F.coalesce("class_id", "rep").alias("class_id"), F.coalesce("links", F.lit(0)).alias("n_links"), "n_copies")
-    alone = signed.where("sketch IS NULL OR doc_id IS NULL").select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"), F.lit(1).cast("long").alias("n_copies"))
-    return filled.select("doc_id", "copy").join(known, "copy").select("doc_id", "class_id", "n_links", "n_copies").unionByName(alone)
+    return classes(docs, similarity, words).select("doc_id", "class_id", "n_links", "n_copies")
 
 
 def without_near_copies(docs: DataFrame, similarity: float = SIMILARITY, words: int = WORDS) -> DataFrame:
     """The rows of ``docs`` with one document left of each class of near copies, all columns kept.
 
-    The document with the least doc_id stays. Repeated rows count as copies. Rows without doc_id stay.
+    The document with the least doc_id stays. Of rows with equal doc_id and text one stays. Rows without
+    doc_id all stay.
     """
-    gone = near_copies(docs, similarity, words).where("doc_id <> class_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    found = materialize(classes(docs, similarity, words).where("doc_id IS NOT NULL"))
+    gone = found.where("doc_id <> class_id OR copy <> class_copy").select("doc_id", "copy")
+    again = found.where("doc_id = class_id AND copy = class_copy").groupBy("doc_id", "copy").count().where("count > 1").select("doc_id", "copy")
+
+    def same(keys: DataFrame) -> Column:
+        return (docs["doc_id"].cast("long") == keys["doc_id"]) & (F.unhex(F.md5(F.coalesce(docs["text"].cast("string"), F.lit("")).cast("binary"))) == keys["copy"])
+
+    out = materialize(gone.unionByName(again).distinct())
+    once = docs.join(again, same(again), "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(out, same(out), "left_anti").unionByName(once)

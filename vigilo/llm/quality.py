@@ -1,8 +1,8 @@
 """Quality rules: fixed repetition and length rules, then a calibrated n-gram classifier.
 
 The classifier is a logistic regression over hashed word and character n-grams. It learns from
-documents with a quality label; part of them is set aside to turn its scores into
-probabilities. A document is kept if it passes the fixed rules and its probability of being
+documents with a quality label. Each third of them is scored by a model that has not seen it; these
+scores show how to turn a score into a probability, and the three models' mean weights judge new texts. A document is kept if it passes the fixed rules and its probability of being
 good reaches the threshold.
 """
 
@@ -22,6 +22,7 @@ from vigilo.llm.words import hash_spans, mixed, run_hashes, slices, sum_by_text,
 
 #: At most so many labelled documents of either class are used for fitting.
 LABELLED = 1500
+FOLDS = 3
 #: A document is rejected only when the model is 90% sure that it is bad.
 KEEP_FROM = 0.1
 LEAST_WORDS = 50
@@ -55,15 +56,17 @@ def train(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> QualityMo
     good = sample.labels == "1"
     if good.all() or not good.any():
         return QualityModel(None)
-    order = np.arange(len(good))
-    aside = np.zeros(len(good), bool)
+    part = np.zeros(len(good), int)
     for one in (True, False):
-        aside[order[good == one][::3]] = True
-    if (aside & good).sum() == good.sum() or (aside & ~good).sum() == (~good).sum():
-        aside[:] = False
-    weights = fit(sample, ~aside, good)
-    check = aside if aside.any() else ~aside
-    return QualityModel(weights, *calibrate(sample.scores(weights, check), good[check]))
+        part[good == one] = np.arange((good == one).sum()) % FOLDS
+    if min(good.sum(), (~good).sum()) < FOLDS:
+        weights = fit(sample, np.ones(len(good), bool), good)
+        return QualityModel(weights, *calibrate(sample.scores(weights, np.ones(len(good), bool)), good))
+    scores, every = np.zeros(len(good)), []
+    for k in range(FOLDS):
+        every.append(fit(sample, part != k, good))
+        scores[part == k] = sample.scores(every[-1], part == k)
+    return QualityModel(np.mean(every, axis=0), *calibrate(scores, good))
 
 
 def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:

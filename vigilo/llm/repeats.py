@@ -37,6 +37,8 @@ ANCHOR = 5
 SHARE = 1 / 100_000
 #: Bits of the map for each anchor in it, and the most bits a map has (64 MB).
 BITS_EACH, MOST_BITS = 16, 1 << 29
+#: Texts are cut into pieces so many bytes at a time.
+SLICE = 4 << 20
 #: Equal pieces are joined in one task over so many bytes of text.
 TOGETHER = 32 << 20
 #: A shard takes whole anchors until it has so many bytes of text.
@@ -52,7 +54,7 @@ def frequent_runs(docs: DataFrame, share: float = SHARE) -> np.ndarray:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = text_column(batch, "text")
-            for first, last in slices(texts):
+            for first, last in slices(texts, SLICE):
                 data, cuts = text_bytes(texts.slice(first, last - first))
                 starts, ends, firsts = word_spans(data, cuts)
                 runs, _ = run_hashes(hash_spans(data, starts, ends), firsts, ANCHOR, short=False)
@@ -130,7 +132,7 @@ def shared_anchors(docs: DataFrame, frequent: np.ndarray) -> np.ndarray:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = text_column(batch, "text")
-            for first, last in slices(texts):
+            for first, last in slices(texts, SLICE):
                 found = Pieces(texts.slice(first, last - first), frequent)
                 order = np.lexsort((found.text, found.key))
                 key, text = found.key[order], found.text[order]
@@ -161,7 +163,7 @@ def distinct_pieces(docs: DataFrame, frequent: np.ndarray, shared: Broadcast) ->
         held, size = [], 0
         for batch in batches:
             texts, ids = text_column(batch, "text"), batch.column("doc_id").to_numpy()
-            for first, last in slices(texts):
+            for first, last in slices(texts, SLICE):
                 found = Pieces(texts.slice(first, last - first), frequent)
                 chosen = np.flatnonzero(found.known(shared.value))
                 spelled = found.spelled(chosen)
@@ -237,7 +239,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = text_column(batch, "text")
-            for first, last in slices(texts):
+            for first, last in slices(texts, SLICE):
                 found = Pieces(texts.slice(first, last - first), frequent)
                 chosen = found.known(shared.value)
                 text = found.text[chosen]

@@ -39,7 +39,7 @@ def text_column(batch: pa.RecordBatch, name: str) -> pa.Array:
     return pc.fill_null(batch.column(name).cast(pa.large_string()), "")
 
 
-def slices(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple[int, int]]:
+def slices(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``most_bytes`` of text each; a longer text forms a range of its own."""
     ends = np.cumsum(np.asarray(pc.binary_length(texts), dtype=np.int64))
     first = 0
