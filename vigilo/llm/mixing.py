@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigilo.llm.tables import materialize
+from vigilo.llm.tables import materialize, quote
 
 BLOCK = 1024
 MOST_PASSES = 3
@@ -94,6 +94,11 @@ def schedule(targets: DataFrame, block: int = BLOCK) -> DataFrame:
     return ranked.unionByName(late.select("source", "rank", (F.col("rank") + slots).alias("slot")))
 
 
+def place() -> Column:
+    """Where a document lies in its source's shuffled order; also tells apart documents that share a doc_id."""
+    return F.xxhash64("doc_id", "source", F.xxhash64("text"))
+
+
 def mix(docs: DataFrame, block: int = BLOCK, most_passes: int = MOST_PASSES) -> tuple[DataFrame, DataFrame]:
     """The sized rows of ``docs`` (``doc_id, source, text``), and the mixture.
 
@@ -102,8 +107,7 @@ def mix(docs: DataFrame, block: int = BLOCK, most_passes: int = MOST_PASSES) ->
     Null and empty texts have no words and aren't taken. Null is a source like others. Rows that
     repeat are documents of their own; ``place`` tells apart documents with one doc_id.
     """
-    place = F.xxhash64("doc_id", F.xxhash64("text"))
-    sized = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), place.alias("place")))
+    sized = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), place().alias("place")))
     targets = materialize(source_targets(sized, most_passes))
     laid = laid_out(sized, targets).withColumn("all", F.round("target").cast("long"))
     passes = F.floor((F.col("all") - F.col("start") - 1) / F.col("source_size"))
@@ -120,28 +124,30 @@ def mix(docs: DataFrame, block: int = BLOCK, most_passes: int = MOST_PASSES) ->
 
 
 def taken_words(docs: DataFrame) -> DataFrame:
-    """``doc_id, size, source_size, target, taken``: what the mixture takes of each document, repeats counted.
+    """``doc_id, size, source_size, target, taken, first_slot``: what the mixture takes of each document, repeats counted.
+
+    ``first_slot`` is the place in the schedule where the document is read first, null if it never is.
 
     Rows of ``docs`` that repeat in full share what the mixture takes of them in equal parts.
     """
     totals, mixture = mix(docs)
     same = ["doc_id", "place"]
-    taken = mixture.groupBy(same).agg(F.sum("words").alias("taken"))
+    taken = mixture.groupBy(same).agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
     rows = totals.groupBy(*same, "source", "size", "source_size", "target").agg(F.count("*").alias("rows"))
     joined = rows.alias("r").join(taken.alias("t"), F.expr("r.doc_id <=> t.doc_id AND r.place = t.place"), "left")
     each = joined.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows"))))
     share = F.floor((F.coalesce("taken", F.lit(0)) + F.col("row") - 1) / F.col("rows"))
-    return each.select("r.doc_id", "size", "source_size", "target", share.alias("taken"))
+    return each.select("r.doc_id", "size", "source_size", "target", share.alias("taken"), "first_slot")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` as the mixture reads them: a row for each pass that begins the document, all columns kept.
+    """``docs`` as the mixture reads them: a row for each pass that begins the document, in the schedule's order, all columns kept.
 
     Documents of sources above their target may be missing, those of sources below may repeat.
     """
     _, mixture = mix(docs)
-    begun = mixture.where("first = 0").groupBy("doc_id", "place").agg(F.count("*").alias("times"))
-    rows = docs.select("doc_id", F.xxhash64("doc_id", F.xxhash64("text")).alias("place"), F.struct(*docs.columns).alias("row"))
+    begun = mixture.where("first = 0").groupBy("doc_id", "place").agg(F.collect_list("slot").alias("slots"))
+    rows = docs.select("doc_id", place().alias("place"), F.struct(*map(quote, docs.columns)).alias("row"))
     met = rows.alias("d").join(begun.alias("b"), F.expr("d.doc_id <=> b.doc_id AND d.place = b.place"))
-    once = met.select("d.*", "times").dropDuplicates(["doc_id", "place"])
-    return once.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "times"))).select("row.*")
+    once = met.select("d.*", "slots").dropDuplicates(["doc_id", "place"])
+    return once.select("row", F.explode("slots").alias("slot")).orderBy("slot").select("row.*")

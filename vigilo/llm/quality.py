@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilo.llm.linear import Sample, calibrate, describe, fit, score_texts, text_features
-from vigilo.llm.tables import text_or_empty
+from vigilo.llm.tables import quote, text_or_empty
 from vigilo.llm.words import hash_spans, mixed, run_hashes, slices, sum_by_text, text_bytes, text_column, word_spans
 
 #: At most so many labelled documents of either class are used for fitting.
@@ -119,7 +119,7 @@ def repeated_words(words: np.ndarray, firsts: np.ndarray, size: int = 3) -> np.n
     return sum_by_text(covered, firsts)
 
 
-SCHEMA = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, quality double, kept boolean"
+SCHEMA = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean, quality double"
 
 
 def judge(docs: DataFrame, model: QualityModel, keep_from: float = KEEP_FROM) -> DataFrame:
@@ -131,23 +131,21 @@ def judge(docs: DataFrame, model: QualityModel, keep_from: float = KEEP_FROM) ->
     """
     names = [field.split(" ")[0] for field in SCHEMA.split(", ")]
     others = [c for c in docs.columns if c not in names]
+    plain = docs.select(*[F.col(quote(c)).alias(f"c{i}") for i, c in enumerate(others)])
+    held = plain.columns
     spread = docs.sparkSession.sparkContext.broadcast(model)
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = text_column(batch, "text")
+            texts = text_column(batch, f"c{others.index('text')}")
             for first, last in slices(texts):
                 part = texts.slice(first, last - first)
                 counts = text_counts(part)
                 n, repeated = counts["n_words"], counts["n_repeat_words"]
                 failed = (n < LEAST_WORDS) | (100 * repeated > MOST_REPEATED_PERCENT * n)
                 good = spread.value.probability(part)
-                results = [pa.array(v.astype(np.int64)) for v in counts.values()] + [pa.array(failed), pa.array(good), pa.array(~failed & (good >= keep_from))]
-                yield pa.RecordBatch.from_arrays([batch.column(c).slice(first, last - first) for c in others] + results, others + names)
+                results = [pa.array(v.astype(np.int64)) for v in counts.values()] + [pa.array(failed), pa.array(~failed & (good >= keep_from)), pa.array(good)]
+                yield pa.RecordBatch.from_arrays(batch.slice(first, last - first).columns + results, held + names)
 
-    fields = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in docs.select(*[F.col(quoted(c)) for c in others]).schema)
-    return docs.select(*[F.col(quoted(c)) for c in others]).mapInArrow(judged, f"{fields}, {SCHEMA}")
-
-
-def quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in plain.schema)
+    return plain.mapInArrow(judged, f"{fields}, {SCHEMA}").toDF(*others, *names)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -29,13 +31,31 @@ def written(spans: list[Span]) -> str:
     return ",".join(f"{s.kind}:{s.start}:{s.end}" for s in spans)
 
 
+class Placed:
+    """Spans by place, so that those in a range are found without a look at all others."""
+
+    def __init__(self, spans: list[Span]):
+        self.spans = sorted(spans, key=lambda s: s.start)
+        self.starts = [s.start for s in self.spans]
+        self.reach = list(accumulate((s.end for s in self.spans), max))
+
+    def within(self, start: int, end: int) -> Iterator[Span]:
+        """The spans that overlap the range."""
+        at = bisect_left(self.starts, end)
+        while at and self.reach[at - 1] > start:
+            at -= 1
+            if self.spans[at].end > start:
+                yield self.spans[at]
+
+
 def apart(found: list[Span], more: Iterator[Span] | list[Span]) -> list[Span]:
     """``found`` and those of ``more`` that overlap nothing taken before them."""
-    out = list(found)
+    before, taken = Placed(found), []
     for span in more:
-        if all(span.end <= s.start or span.start >= s.end for s in out):
-            out.append(span)
-    return out
+        at = bisect_left(taken, (span.end,))
+        if not any(before.within(span.start, span.end)) and (not at or taken[at - 1][1] <= span.start):
+            taken.insert(at, (span.start, span.end, span))
+    return found + [span for *_, span in taken]
 
 
 def replaced(text: str, spans: list[Span]) -> str:

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from vigilo.sources.tables import materialize, run_dir
+from vigilo.sources.tables import materialize, quote, run_dir
 
-__all__ = ["documents", "file_system", "materialize", "run_dir", "text_or_empty"]
+__all__ = ["documents", "file_system", "materialize", "quote", "run_dir", "text_or_empty"]
 
 
 def documents(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:

@@ -125,7 +125,7 @@ def members(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
         if not is_record(window):
             window.drop(1)
             continue
-        unpacker, parts = zlib.decompressobj(31), []
+        unpacker, parts, begin = zlib.decompressobj(31), [], window.start
         try:
             while not unpacker.eof:
                 parts.append(unpacker.decompress(window.data))
@@ -133,6 +133,7 @@ def members(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
                 if not unpacker.eof and not window.more():
                     return
         except zlib.error:
+            window.drop(window.start == begin)
             continue
         yield b"".join(parts)
 
