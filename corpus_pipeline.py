@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vigilo.llm import mixing, near_copies, packing, quality, secret_scan
 from vigilo.llm.jobs import tokenizer_file
-from vigilo.llm.tables import documents, materialize
+from vigilo.llm.tables import documents, materialize, quote
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     model = quality.train(documents(spark, data_dir), documents(spark, data_dir, "labels"))
-    return quality.judge(docs, model).where("kept").select(docs.columns)
+    return quality.judge(docs, model).where("kept").select(*map(quote, docs.columns))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
