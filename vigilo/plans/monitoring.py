@@ -156,20 +156,36 @@ def baseline_profile_rows(m: InferenceMonitor) -> DataFrame:
         "slice_key", "slice_value", "column_name", F.col("count").cast("long").alias("count"), *nulls)
 
 
+def with_every_key(m: InferenceMonitor, df: DataFrame) -> DataFrame:
+    """``df`` with all group keys of a metric table: a snapshot has no window, and without a model id all models are one group."""
+    unused = {"window_start": F.lit(None).cast("timestamp"), "model_version": F.lit(None).cast("string"), "all_models": F.lit(True)}
+    if m.spec.model_col not in (None, "model_version"):
+        df = df.withColumnRenamed(m.spec.model_col, "model_version")
+    df = df.withColumns({k: v for k, v in unused.items() if k not in df.columns})
+    timed = m.spec.timestamp_col is not None
+    end = D.next_window_start(F.col("window_start"), m.granularity) if timed else F.lit(None).cast("timestamp")
+    return df.withColumns({"window_end": end, "granularity": F.lit(m.granularity if timed else None).cast("string")})
+
+
 def profile_metrics_frame(m: InferenceMonitor) -> DataFrame:
-    """The profile table: ':table' rows with quality, column rows, baseline rows."""
-    quality = null_safe_join(m.table_rows, Q.macro_scores(m.confusion, GROUP), GROUP, "left")
+    """The profile table: ':table' rows with quality where there are labels, column rows, baseline rows."""
     stat_cols = ["percent_null", "avg", "min", "max", "p05", "p25", "p50", "p75", "p95"]
     qual_cols = ["accuracy_score", "macro_precision", "macro_recall", "macro_f1"]
-    table = quality.select(*GROUP, "column_name", F.col("count").cast("long").alias("count"),
-                           *[F.lit(None).cast("double").alias(c) for c in stat_cols],
-                           *[F.col(c).cast("double") for c in qual_cols])
-    cols = m.full_column_stats.select(*GROUP, "column_name", F.col("count").cast("long").alias("count"),
+    table = m.table_rows
+    if m.quality:
+        table = null_safe_join(table, Q.macro_scores(m.confusion, m.keys), m.keys, "left")
+    else:
+        table = table.withColumns({c: F.lit(None) for c in qual_cols})
+    table = table.select(*m.keys, "column_name", F.col("count").cast("long").alias("count"),
+                         *[F.lit(None).cast("double").alias(c) for c in stat_cols],
+                         *[F.col(c).cast("double") for c in qual_cols])
+    cols = m.full_column_stats.select(*m.keys, "column_name", F.col("count").cast("long").alias("count"),
                                       *stat_cols, *[F.lit(None).cast("double").alias(c) for c in qual_cols])
-    inp = table.unionByName(cols).select(
-        "window_start", D.next_window_start(F.col("window_start"), DAY).alias("window_end"),
-        F.lit(DAY).alias("granularity"), F.lit("INPUT").alias("log_type"),
+    inp = with_every_key(m, table.unionByName(cols)).select(
+        "window_start", "window_end", "granularity", F.lit("INPUT").alias("log_type"),
         "model_version", "all_models", "slice_key", "slice_value", "column_name", "count", *stat_cols, *qual_cols)
+    if m.baseline is None:
+        return inp
     base = baseline_profile_rows(m).select(
         "window_start", F.lit(None).cast("timestamp").alias("window_end"), F.lit(None).cast("string").alias("granularity"),
         "log_type", F.lit(None).cast("string").alias("model_version"), F.lit(None).cast("boolean").alias("all_models"),
@@ -182,7 +198,7 @@ def profile_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble the profile table, save it as ``play_inference_profile_metrics``, read it back."""
     use_monitor_namespace(spark, data_dir)
     m = play_monitor(spark, data_dir, with_baseline=True)
-    return save_windows(profile_metrics_frame(m), f"{PLAY_LOG.table}_profile_metrics")
+    return save_windows(profile_metrics_frame(m), f"{PLAY_LOG.table}_profile_metrics", PLAY_LOG.monitor_id)
 
 
 def time_series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,16 +359,19 @@ def drift_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drift_metrics_frame(m: InferenceMonitor) -> DataFrame:
-    both = m.drift_rows(D.CONSECUTIVE).unionByName(m.drift_rows(D.BASELINE))
-    return both.select("window_start", D.next_window_start(F.col("window_start"), DAY).alias("window_end"),
-                       F.lit(DAY).alias("granularity"), *[c for c in both.columns if c != "window_start"])
+    """The drift table: every window against the one before it and, with a baseline, against that."""
+    rows = m.drift_rows(D.CONSECUTIVE)
+    if m.baseline is not None:
+        rows = rows.unionByName(m.drift_rows(D.BASELINE))
+    keys = ["window_start", "window_end", "granularity", "model_version", "all_models", "slice_key", "slice_value"]
+    return with_every_key(m, rows).select(*keys, *[c for c in rows.columns if c not in m.keys])
 
 
 def drift_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble the drift table, save it as ``play_inference_drift_metrics``, read it back."""
     use_monitor_namespace(spark, data_dir)
     m = play_monitor(spark, data_dir, with_baseline=True)
-    return save_windows(drift_metrics_frame(m), f"{PLAY_LOG.table}_drift_metrics")
+    return save_windows(drift_metrics_frame(m), f"{PLAY_LOG.table}_drift_metrics", PLAY_LOG.monitor_id)
 
 
 def _consecutive_values(m: InferenceMonitor) -> DataFrame:

@@ -58,27 +58,39 @@ def table_location(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tables/{safe}"
 
 
-#: Metric tables have one partition for each day on which windows begin.
-PARTITION = "window_date"
+#: Metric tables hold the rows of several monitors, with one partition for each monitor,
+#: window size and day on which windows begin.
+PARTITIONS = ["monitor_id", "granularity", "window_date"]
 
 
-def with_window_date(df: DataFrame) -> DataFrame:
-    return df.withColumn(PARTITION, F.col("window_start").cast("date"))
+def with_partitions(df: DataFrame, monitor_id: int) -> DataFrame:
+    """A monitor's metric rows with the partition columns of metric tables."""
+    if "granularity" not in df.columns:
+        df = df.withColumn("granularity", F.lit(None).cast("string"))
+    return df.withColumns({"monitor_id": F.lit(monitor_id).cast("long"), "window_date": F.col("window_start").cast("date")})
 
 
-def save_windows(df: DataFrame, name: str) -> DataFrame:
-    """Replace a metric table and return it as ``df`` had it.
+def replace_monitors(rows: DataFrame, name: str, monitor_ids: list[int]) -> DataFrame:
+    """Put ``rows`` in place of all rows that these monitors have in a metric table; other monitors keep theirs.
 
-    Every writer of a metric table uses this layout, so a refresh can replace single days.
-    The windows of a day land in one file, and the write uses every core. Each save gets a fresh
-    folder, so no day of an earlier save shows up again. The table keeps the overwrite mode as
-    an option of its own: later inserts replace only the days they write.
+    Every writer of a metric table uses this layout, so a refresh can replace single days. Each save
+    gets a fresh folder, so no day of an earlier save shows up again. The table keeps the overwrite
+    mode as an option of its own: later inserts replace only the partitions they write.
     """
-    spark = df.sparkSession
-    (with_window_date(df).repartition(PARTITION).write.mode("overwrite").format("parquet")
+    spark = rows.sparkSession
+    if spark.catalog.tableExists(name) and "monitor_id" in spark.table(name).columns:
+        others = materialize(spark.table(name).where(~F.col("monitor_id").isin(monitor_ids)))
+        rows = rows.unionByName(others, allowMissingColumns=True)
+    (rows.repartition(*PARTITIONS).write.mode("overwrite").format("parquet")
      .option("path", f"{table_location(spark, name)}/v_{uuid.uuid4().hex}").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION).saveAsTable(name))
-    return spark.table(name).select(df.columns)
+     .partitionBy(*PARTITIONS).saveAsTable(name))
+    return spark.table(name)
+
+
+def save_windows(df: DataFrame, name: str, monitor_id: int = 0) -> DataFrame:
+    """Replace one monitor's rows in a metric table and return them as ``df`` had them."""
+    saved = replace_monitors(with_partitions(df, monitor_id), name, [monitor_id])
+    return saved.where(F.col("monitor_id") == monitor_id).select(df.columns)
 
 
 def source_id(data_dir: str) -> str:

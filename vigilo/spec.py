@@ -7,7 +7,7 @@ other column is profiled according to its kind.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -104,6 +104,7 @@ PLAY_LOG = MonitorSpec(
     granularities=("1 day",),
     slices=("fielder_position", "venue"),
     key_cols=("play_id", "game_id"),
+    monitor_id=9001,
 )
 
 PLAY_BASELINE = "play_baseline"
@@ -121,18 +122,6 @@ DISTANCE_LOG = MonitorSpec(
 )
 
 
-@dataclass(frozen=True)
-class TableNames:
-    """Where a monitor's source and metric tables live."""
-
-    catalog: str
-    schema: str
-    source_table: str
-    profile_table: str
-    drift_table: str
-    extra: dict = field(default_factory=dict)
-
-
 def spec_from_row(row) -> MonitorSpec:
     """Build a spec from one row of a monitor-definition table."""
     d = row.asDict() if hasattr(row, "asDict") else dict(row)
