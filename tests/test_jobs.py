@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.conftest import duck, norm, spark_rows
+from vigilo.operators import calibration
 from vigilo.operators.calibration import pava
 from vigilo.plans import admin, logchecks, monitoring, regression
 from vigilo.plans.oracles import oracle_queries
@@ -87,6 +90,25 @@ def _rank_ok(values, v, p, tol):
     return upto > below and below - tol * n <= p * n <= upto + tol * n
 
 
+def test_platt_fits_a_model_that_is_sure_and_wrong():
+    # Made up for the test: most rows contradict scores close to 0 and 1.
+    score, rows, positives = np.array([1e-9, 0.4, 0.6, 1 - 1e-9]), np.array([1000, 5, 5, 1000]), np.array([990, 2, 3, 20])
+    x = np.log(score / (1 - score))
+    frame = pd.DataFrame({"model_version": "m", "x": x, "n": rows, "pos": positives, "s": score})
+    fit = calibration._platt(frame).iloc[0]
+    gap = positives - rows / (1 + np.exp(-(fit.a * x + fit.b)))
+    assert fit.a < 0 and abs(gap.sum()) < 1e-6 and abs((gap * x).sum()) < 1e-6
+    assert fit.log_loss_after < fit.log_loss_before
+
+
+def test_no_alert_rules_give_no_alerts(spark, sf001, tmp_path):
+    for f in os.listdir(sf001):
+        if f != "alert_rules.parquet":
+            os.symlink(os.path.join(sf001, f), tmp_path / f)
+    spark.read.parquet(f"{sf001}/alert_rules.parquet").limit(0).write.parquet(str(tmp_path / "alert_rules.parquet"))
+    assert admin.alert_evaluation(spark, str(tmp_path)).collect() == []
+
+
 def test_approx_percentiles_within_rank_tolerance(spark, sf001):
     cols = ["launch_speed", "caught_probability", "predicted_caught"]
     vals = _group_values(sf001, cols)

@@ -99,14 +99,20 @@ def _platt(pdf: pd.DataFrame) -> pd.DataFrame:
     exists = (has_pos.any() and has_neg.any()
               and x[has_pos].min() < x[has_neg].max() and x[has_neg].min() < x[has_pos].max())
     if exists:
-        theta = np.array([1.0, 0.0])
         X = np.column_stack([x, np.ones_like(x)])
+
+        def loss(t):
+            return (pos * np.logaddexp(0, -(X @ t)) + neg * np.logaddexp(0, X @ t)).sum()
+
+        # The flat start keeps the curvature away from zero, also where scores are sure and wrong.
+        theta = np.array([0.0, np.log(pos.sum() / neg.sum())])
         for _ in range(100):
-            z = X @ theta
-            q = 1.0 / (1.0 + np.exp(-z))
+            q = np.exp(-np.logaddexp(0, -(X @ theta)))
             grad = X.T @ (pos - n * q)
             hess = (X * (n * q * (1 - q))[:, None]).T @ X
             step = np.linalg.solve(hess, grad)
+            while loss(theta + step) > loss(theta) * (1 + 1e-12) and np.max(np.abs(step)) > 1e-12:
+                step = step / 2
             theta = theta + step
             if np.max(np.abs(step)) < 1e-12:
                 break

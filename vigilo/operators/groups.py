@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from vigilo.functions.scalars import window_bounds
 
 WINDOW_START = "window_start"
-WINDOW_END = "window_end"
 GRANULARITY = "granularity"
 MODEL_KEY = "_model"
 GROUP_COLS = ["window_start", "model_version", "all_models", "slice_key", "slice_value"]
@@ -58,13 +57,6 @@ class Grouping:
         return cols + self.slice_cols()
 
 
-def with_window(df: DataFrame, ts_col: str, granularity: str) -> DataFrame:
-    """Tumbling window columns; rows with a NULL timestamp are left out."""
-    start, end = window_bounds(ts_col, granularity)
-    return (df.where(F.col(ts_col).isNotNull())
-            .withColumns({WINDOW_START: start, WINDOW_END: end}))
-
-
 def with_cell_keys(df: DataFrame, g: Grouping) -> DataFrame:
     """Add the window, model key and one text column per slicing expression."""
     out = df
@@ -90,26 +82,6 @@ def grouping_sets(g: Grouping, extra: list[str] | None = None) -> list[list[str]
     return [base + m + s + extra for m in models for s in slices]
 
 
-def group_key_columns(g: Grouping) -> list[Column]:
-    """Named key columns of a rolled-up frame, derived from ``grouping()`` flags."""
-    keys: list[Column] = []
-    if g.timestamp_col is not None:
-        keys.append(F.col(WINDOW_START))
-    if g.model_col is not None:
-        pooled = F.grouping(MODEL_KEY) == 1
-        keys.append(F.when(~pooled, F.col(MODEL_KEY)).alias(g.model_name))
-        keys.append(pooled.alias("all_models"))
-    slice_key: Column = F.lit(None).cast("string")
-    slice_value: Column = F.lit(None).cast("string")
-    for name, expr in reversed(list(zip(g.slice_cols(), g.slices))):
-        active = F.grouping(name) == 0
-        slice_key = F.when(active, F.lit(expr)).otherwise(slice_key)
-        slice_value = F.when(active, F.col(name)).otherwise(slice_value)
-    keys.append(slice_key.alias("slice_key"))
-    keys.append(slice_value.alias("slice_value"))
-    return keys
-
-
 def rollup(cells: DataFrame, g: Grouping, aggs: list[Column], extra: list[str] | None = None) -> DataFrame:
     """Roll cell-level aggregates up to every group.
 

@@ -160,25 +160,10 @@ class InferenceMonitor:
     def text_hist(self) -> DataFrame:
         return materialize(P.text_histogram(self.log, self.g, self.discrete))
 
-    def _group_bins(self, edges: DataFrame, kept: DataFrame, columns: str = "all") -> DataFrame:
-        cells = self.g.cell_cols()
-        parts = []
-        if columns in ("all", "continuous") and self.continuous:
-            cont = self.numeric_hist.where(F.col("column_name").isin(self.continuous))
-            parts.append(B.bin_numeric_histogram(cont, edges, cells))
-        if columns in ("all", "discrete") and self.discrete:
-            parts.append(B.bin_text_histogram(self.text_hist.drop("num"), kept, cells))
-        binned_cells = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        from vigilo.operators.groups import rollup
-        out = rollup(binned_cells, self.g, [F.sum("n").alias("n")], extra=["column_name", "bin"])
-        return materialize(out.withColumn("n", F.col("n").cast("long")))
-
     @cached_property
     def _binned_cells(self) -> DataFrame:
         """Cell histograms binned once against the input bins and, with a baseline, the
         baseline bins too: ``bin`` and ``bin_base`` per (cell, column, bin pair)."""
-        from pyspark.sql import Window  # noqa: F401
-
         cells = self.g.cell_cols()
         with_base = self.baseline is not None
         parts = []

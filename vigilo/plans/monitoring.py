@@ -47,15 +47,15 @@ def continuous_columns(spark: SparkSession, data_dir: str) -> list[str]:
     return PLAY_LOG.continuous_columns(play_log(spark, data_dir).schema)
 
 
-def unsliced_monitor(spark: SparkSession, data_dir: str) -> InferenceMonitor:
-    return play_monitor(spark, data_dir, slices=())
+def unsliced_monitor(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> InferenceMonitor:
+    return play_monitor(spark, data_dir, slices=(), columns=columns)
 
 
 # ---- profile ---------------------------------------------------------------------------
 
 def profile_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of every daily group: the ':table' rows of the profile."""
-    m = play_monitor(spark, data_dir)
+    m = play_monitor(spark, data_dir, columns=[])
     return m.table_rows.select(
         "window_start", D.next_window_start(F.col("window_start"), DAY).alias("window_end"),
         F.lit(DAY).alias("granularity"), "model_version", "all_models", "slice_key", "slice_value",
@@ -263,7 +263,7 @@ def time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of correct predictions per daily group (rows with a NULL side skipped)."""
-    m = play_monitor(spark, data_dir)
+    m = play_monitor(spark, data_dir, columns=[])
     return m.table_rows.select(*GROUP, "labelled", "accuracy_score")
 
 

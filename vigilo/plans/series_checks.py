@@ -11,7 +11,7 @@ from vigilo.plans.monitoring import unsliced_monitor
 
 def daily_accuracy_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """One accuracy value per daily window with labelled rows, all models pooled."""
-    m = unsliced_monitor(spark, data_dir)
+    m = unsliced_monitor(spark, data_dir, columns=[])
     return (m.table_rows.where(F.col("all_models") & (F.col("labelled") > 0))
             .select("window_start", "accuracy_score"))
 
