@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vigilo.operators import quality as Q
 from vigilo.operators.groups import null_safe_join
 from vigilo.plans.inference import InferenceMonitor
+from vigilo.plans.namespaces import use_monitor_namespace
 from vigilo.sources.tables import read_table, save_windows
 from vigilo.spec import DISTANCE_LOG
 
@@ -25,8 +26,9 @@ def regression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def regression_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile, error and drift of the distance log per daily window, model and venue.
 
-    Saves a profile and a drift table under the log's name and returns both side by side.
+    Saves a profile and a drift table under the log's name, in the schema of the play monitor, and returns both side by side.
     """
+    use_monitor_namespace(spark, data_dir)
     m = InferenceMonitor(read_table(spark, data_dir, DISTANCE_LOG.table), DISTANCE_LOG)
     rows, nothing = [*m.keys, "column_name"], F.lit(None).cast("double")
     table = null_safe_join(m.table_rows.select(*rows, "count"), _errors(m).select(*m.keys, "mean_absolute_error"), m.keys)
