@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilo.functions.scalars import valid_value
+from vigilo.operators.ranges import running_totals
 
 OTHER_BIN = "__other__"
 N_DECILES = 9
@@ -35,18 +36,13 @@ def decile_edges(counts: DataFrame) -> DataFrame:
     """Exact decile edges from value counts: ``column_name``, ``edge_index``, ``edge``.
 
     A value is edge k when its cumulative count is the first to reach k/10 of the total;
-    the check uses integers (``10 * cum >= k * total``), so it is exact. One sorted pass
-    per column over distinct values.
+    the check uses whole deciles, so it is exact. Values are sorted range by range.
     """
-    w = Window.partitionBy("column_name").orderBy("value")
-    cum = (counts
-           .withColumn("_cum", F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-           .withColumn("_tot", F.sum("n").over(Window.partitionBy("column_name"))))
-    # Deciles first reached at this value: k in (10*(cum-n)/tot, 10*cum/tot].
-    lo = F.floor(F.lit(10) * (F.col("_cum") - F.col("n")) / F.col("_tot")).cast("int") + 1
-    hi = F.least(F.floor(F.lit(10) * F.col("_cum") / F.col("_tot")).cast("int"), F.lit(N_DECILES))
-    hits = cum.where(hi >= lo).select("column_name", "value")
-    return edges_indexed(hits)
+    ranked = running_totals(counts, ["column_name"], ["n"])
+    # Deciles first reached at this value: k in (10 * below / total, 10 * (below + n) / total].
+    lo = F.floor(F.lit(10) * F.col("n_below") / F.col("n_total")).cast("int") + 1
+    hi = F.least(F.floor(F.lit(10) * (F.col("n_below") + F.col("n")) / F.col("n_total")).cast("int"), F.lit(N_DECILES))
+    return edges_indexed(ranked.where(hi >= lo).select("column_name", "value"))
 
 
 def edges_indexed(edge_values: DataFrame) -> DataFrame:

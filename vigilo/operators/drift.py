@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from vigilo.functions.scalars import window_bounds
 from vigilo.functions.stats import chi_squared_pvalue, js_distance_from_sums, js_term
 from vigilo.operators.groups import null_safe_join
+from vigilo.operators.ranges import running_totals
 
 CONSECUTIVE = "CONSECUTIVE"
 BASELINE = "BASELINE"
@@ -110,40 +111,37 @@ def distribution_distances(paired: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def ks_statistic(paired_values: DataFrame, keys: list[str]) -> DataFrame:
+def _shares_up_to(paired_values: DataFrame, keys: list[str], cuts: DataFrame | None) -> DataFrame:
+    """Both sides' distribution functions at each value: their difference ``_gap``, with the totals."""
+    ranked = running_totals(paired_values, [*keys, "column_name"], ["cur", "cmp"], cuts)
+    share = {c: F.try_divide((F.col(f"{c}_below") + F.col(c)).cast("double"), F.col(f"{c}_total")) for c in ("cur", "cmp")}
+    return ranked.withColumn("_gap", F.abs(share["cur"] - share["cmp"]))
+
+
+def ks_statistic(paired_values: DataFrame, keys: list[str], cuts: DataFrame | None = None) -> DataFrame:
     """Two-sample KS statistic per pair and column from per-value counts of both sides.
 
     ``paired_values`` has keys, ``column_name``, ``value``, ``cur`` and ``cmp`` counts. The
-    empirical distribution functions are cumulative sums over a pair's distinct values.
+    empirical distribution functions are running totals over a pair's distinct values, split
+    at ``cuts`` (see :func:`vigilo.operators.ranges.value_cuts`).
     """
-    part = Window.partitionBy(*keys, "column_name")
-    ordered = part.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    t = (paired_values.withColumn("_C", F.sum("cur").over(part)).withColumn("_P", F.sum("cmp").over(part))
-         .withColumn("_fc", F.sum("cur").over(ordered)).withColumn("_fp", F.sum("cmp").over(ordered)))
-    diff = F.abs(F.try_divide(F.col("_fc").cast("double"), F.col("_C"))
-                 - F.try_divide(F.col("_fp").cast("double"), F.col("_P")))
-    agg = t.groupBy(*keys, "column_name").agg(F.max(diff).alias("_ks"), F.first("_C").alias("_C"),
-                                              F.first("_P").alias("_P"))
+    agg = _shares_up_to(paired_values, keys, cuts).groupBy(*keys, "column_name").agg(
+        F.max("_gap").alias("_ks"), F.first("cur_total").alias("_C"), F.first("cmp_total").alias("_P"))
     ok = (F.col("_C") > 0) & (F.col("_P") > 0)
     return agg.select(*keys, "column_name", F.when(ok, F.col("_ks")).alias("ks_statistic"),
                       F.col("_C").cast("long").alias("n_current"), F.col("_P").cast("long").alias("n_compared"))
 
 
-def wasserstein_distance(paired_values: DataFrame, keys: list[str]) -> DataFrame:
+def wasserstein_distance(paired_values: DataFrame, keys: list[str], cuts: DataFrame | None = None) -> DataFrame:
     """Earth mover's distance per pair and column: the area between both distribution functions.
 
     Takes what :func:`ks_statistic` takes. Between two neighbouring values both functions are
     flat, so each value adds their gap times the way to the next value.
     """
-    part = Window.partitionBy(*keys, "column_name")
-    ordered = part.orderBy("value")
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    t = paired_values.select("*", F.sum("cur").over(part).alias("_C"), F.sum("cmp").over(part).alias("_P"),
-                             F.sum("cur").over(so_far).alias("_fc"), F.sum("cmp").over(so_far).alias("_fp"),
-                             (F.lead("value").over(ordered) - F.col("value")).alias("_way"))
-    gap = F.abs(F.try_divide(F.col("_fc").cast("double"), F.col("_C")) - F.try_divide(F.col("_fp").cast("double"), F.col("_P")))
-    agg = t.groupBy(*keys, "column_name").agg(F.sum(gap * F.coalesce("_way", F.lit(0.0))).alias("_area"),
-                                              F.first("_C").alias("n_current"), F.first("_P").alias("n_compared"))
+    way = F.coalesce(F.col("next_value") - F.col("value"), F.lit(0.0))
+    agg = _shares_up_to(paired_values, keys, cuts).groupBy(*keys, "column_name").agg(
+        F.sum(F.col("_gap") * way).alias("_area"),
+        F.first("cur_total").alias("n_current"), F.first("cmp_total").alias("n_compared"))
     ok = (F.col("n_current") > 0) & (F.col("n_compared") > 0)
     return agg.select(*keys, "column_name", F.when(ok, F.col("_area")).alias("wasserstein_distance"), "n_current", "n_compared")
 

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from vigilo.functions.scalars import NUMERIC_TYPES, safe_div, valid_value
 from vigilo.operators.groups import Grouping, rollup, with_cell_keys
+from vigilo.operators.ranges import running_totals, value_cuts
 
 PERCENTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
 PERCENTILE_NAMES = ("p05", "p25", "p50", "p75", "p95")
@@ -126,33 +127,28 @@ def text_histogram(df: DataFrame, g: Grouping, columns: list[str]) -> DataFrame:
             .groupBy(*g.cell_cols(), "column_name", "value", "num").agg(F.count(F.lit(1)).alias("n")))
 
 
-def group_percentiles(hist: DataFrame, g: Grouping) -> DataFrame:
+def group_percentiles(hist: DataFrame, g: Grouping, cuts: DataFrame | None = None) -> DataFrame:
     """Exact linearly interpolated percentiles per group and column from value histograms.
 
-    The cell histograms are rolled up to one (group, column, value) count, and a running
-    count over each group's sorted distinct values locates the order statistics at
+    The cell histograms are rolled up to one (group, column, value) count. Running totals,
+    taken range by range (see :mod:`vigilo.operators.ranges`), locate the order statistics at
     positions ``floor(p (n - 1))`` and ``ceil(p (n - 1))``; the percentile interpolates
-    between them. The work is a sort of distinct values, with no per-group in-memory map, so
-    it spills rather than fails on large groups. For very large inputs where a bounded
-    error is acceptable, :func:`group_approx_percentiles` uses mergeable sketches instead.
+    between them. For very large inputs where a bounded error is acceptable,
+    :func:`group_approx_percentiles` uses mergeable sketches instead.
     """
-    from pyspark.sql import Window
-
     per_value = rollup(hist, g, [F.sum("n").alias("n")], extra=["column_name", "value"])
     keys = [c for c in per_value.columns if c not in ("value", "n")]
-    part = Window.partitionBy(*keys)
-    ordered = part.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    cum = (per_value.withColumn("_cum", F.sum("n").over(ordered))
-           .withColumn("_tot", F.sum("n").over(part)))
+    ranked = running_totals(per_value, keys, ["n"], value_cuts(hist) if cuts is None else cuts)
     aggs = []
     for i, p in enumerate(PERCENTILES):
-        pos = F.lit(p) * (F.col("_tot") - 1)
+        pos = F.lit(p) * (F.col("n_total") - 1)
         lo, hi = F.floor(pos), F.ceil(pos)
         # The value at 0-based position k is the smallest value whose running count exceeds k.
-        aggs += [F.min(F.when(F.col("_cum") > lo, F.col("value"))).alias(f"_lo{i}"),
-                 F.min(F.when(F.col("_cum") > hi, F.col("value"))).alias(f"_hi{i}"),
+        up_to = F.col("n_below") + F.col("n")
+        aggs += [F.min(F.when(up_to > lo, F.col("value"))).alias(f"_lo{i}"),
+                 F.min(F.when(up_to > hi, F.col("value"))).alias(f"_hi{i}"),
                  F.first(pos - lo).alias(f"_f{i}")]
-    agg = cum.groupBy(*keys).agg(*aggs)
+    agg = ranked.groupBy(*keys).agg(*aggs)
     return agg.select(*keys, *[(F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(name)
                                for i, name in enumerate(PERCENTILE_NAMES)])
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vigilo.functions.scalars import is_valid_double, safe_div
 from vigilo.operators.groups import Grouping, rollup, with_cell_keys
+from vigilo.operators.ranges import running_totals, value_cuts
 
 
 def confusion_cells(df: DataFrame, g: Grouping, prediction_col: str, label_col: str) -> DataFrame:
@@ -76,14 +77,15 @@ def score_label_cells(df: DataFrame, g: Grouping, score_col: str, label_col: str
 def roc_auc(cells: DataFrame, g: Grouping) -> DataFrame:
     """Area under the ROC curve per group, ties counted as one half (Mann-Whitney form).
 
-    Per group, sort distinct scores and accumulate negatives below each score; a window
-    over a group's distinct scores, not its rows.
+    Each distinct score wins against the negatives below it; these are counted range by range,
+    so no task holds all scores of a group.
     """
     per_score = rollup(cells, g, [F.sum("pos").alias("pos"), F.sum("neg").alias("neg")], extra=["score"])
     keys = [c for c in per_score.columns if c not in ("score", "pos", "neg")]
-    w = Window.partitionBy(*keys).orderBy("score")
-    below = F.coalesce(F.sum("neg").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    scored = per_score.withColumn("_win", F.col("pos") * (below + F.lit(0.5) * F.col("neg")))
+    scores = per_score.withColumnRenamed("score", "value").withColumn("column_name", F.lit("score"))
+    cuts = value_cuts(cells.select(F.lit("score").alias("column_name"), F.col("score").alias("value")))
+    scored = (running_totals(scores, [*keys, "column_name"], ["pos", "neg"], cuts)
+              .withColumn("_win", F.col("pos") * (F.col("neg_below") + F.lit(0.5) * F.col("neg"))))
     agg = scored.groupBy(*keys).agg(F.sum("pos").cast("long").alias("positives"),
                                     F.sum("neg").cast("long").alias("negatives"),
                                     F.sum("_win").alias("_wins"))

@@ -70,7 +70,7 @@ def feature_revision_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     windows = values.groupBy(*keys).agg(F.sum("original").alias("plays"), F.sum("revised").alias("revised_plays"),
                                         (mean("current") - mean("original")).alias("revision_avg_change"))
-    edges = B.decile_edges(B.value_counts(log, FEATURES))
+    edges = B.decile_edges(materialize(B.value_counts(log, FEATURES)))
     binned = materialize(B.numeric_bin_column(values.where(F.col("value").isNotNull()), edges, "bin")
                          .groupBy(*keys, "bin").agg(F.sum("original").alias("original"), F.sum("current").alias("current")))
     none = F.lit(0).cast("long")

@@ -22,6 +22,7 @@ from vigilo.operators import drift as D
 from vigilo.operators import profile as P
 from vigilo.operators import quality as Q
 from vigilo.operators.groups import Grouping, key_names, null_safe_join
+from vigilo.operators.ranges import value_cuts
 from vigilo.sources.tables import materialize
 from vigilo.spec import REGRESSION, MonitorSpec
 
@@ -85,6 +86,11 @@ class InferenceMonitor:
     def numeric_hist(self) -> DataFrame:
         return materialize(P.numeric_histogram(self.log, self.g, self.numeric))
 
+    @cached_property
+    def value_cuts(self) -> DataFrame:
+        """Where each numeric column is split when its values are put in order."""
+        return value_cuts(self.numeric_hist)
+
     def per_group_columns(self, columns: list[str], groups: DataFrame | None = None) -> DataFrame:
         """Every group crossed with a fixed column list (a generator, not a join)."""
         g = self.groups if groups is None else groups
@@ -93,7 +99,7 @@ class InferenceMonitor:
     @cached_property
     def percentiles(self) -> DataFrame:
         """Percentiles of every group and numeric column; NULL where a column has no valid value."""
-        pct = P.group_percentiles(self.numeric_hist, self.g)
+        pct = P.group_percentiles(self.numeric_hist, self.g, self.value_cuts)
         return null_safe_join(self.per_group_columns(self.numeric), pct, [*self.keys, "column_name"], "left")
 
     @cached_property

@@ -16,7 +16,7 @@ from vigilo.operators import quality as Q
 from vigilo.operators.groups import Grouping, null_safe_join, rollup
 from vigilo.plans.inference import PAIR_KEYS, InferenceMonitor
 from vigilo.plans.namespaces import use_monitor_namespace
-from vigilo.sources.tables import read_table, save_windows
+from vigilo.sources.tables import materialize, read_table, save_windows
 from vigilo.spec import PLAY_BASELINE, PLAY_LOG
 
 DAY = "1 day"
@@ -279,7 +279,7 @@ def model_precision_recall_f1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     m = unsliced_monitor(spark, data_dir)
-    cells = Q.score_label_cells(m.log, m.g, PLAY_LOG.score_col, PLAY_LOG.label_col)
+    cells = materialize(Q.score_label_cells(m.log, m.g, PLAY_LOG.score_col, PLAY_LOG.label_col))
     return Q.roc_auc(cells, m.g).select(*UNSLICED, "positives", "negatives", "auc")
 
 
@@ -393,14 +393,14 @@ def _of_every_pair(m: InferenceMonitor, measured: DataFrame, name: str) -> DataF
 def drift_ks_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-sample KS statistic of continuous columns between consecutive unsliced windows."""
     m = play_monitor(spark, data_dir, slices=(), columns=continuous_columns(spark, data_dir))
-    ks = D.ks_statistic(_consecutive_values(m), ["window_start", *m.pair_keys])
+    ks = D.ks_statistic(_consecutive_values(m), ["window_start", *m.pair_keys], m.value_cuts)
     return _of_every_pair(m, ks, "ks_statistic").drop("slice_key", "slice_value")
 
 
 def drift_wasserstein_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earth mover's distance of continuous columns between consecutive windows: drift in their own units."""
     m = play_monitor(spark, data_dir, columns=continuous_columns(spark, data_dir))
-    distance = D.wasserstein_distance(_consecutive_values(m), ["window_start", *m.pair_keys])
+    distance = D.wasserstein_distance(_consecutive_values(m), ["window_start", *m.pair_keys], m.value_cuts)
     return _of_every_pair(m, distance, "wasserstein_distance")
 
 
