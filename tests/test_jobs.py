@@ -242,7 +242,7 @@ def test_current_plays_of_two_folders_do_not_mix(spark, sf001, sf01):
         assert latest_play_version(spark, folder).count() == plays
 
 
-def test_refresh_after_saving_profile_and_drift_keeps_all_windows(spark, sf001):
+def test_refresh_after_saving_profile_and_drift_keeps_all_windows(spark, sf001, odd):
     from vigilo.plans import monitoring, refresh
 
     refresh.monitor_backfill(spark, sf001)
@@ -255,3 +255,9 @@ def test_refresh_after_saving_profile_and_drift_keeps_all_windows(spark, sf001):
         after = spark.table(names[k])
         assert after.count() == counts[k]
         assert {tuple(r) for r in after.select("window_start", "column_name").distinct().collect()} == before[k]
+    # Another folder's refresh lists its own windows, and leaves these tables alone.
+    assert refresh.monitor_refresh(spark, odd).count() > 0
+    for k in saved:
+        assert spark.table(names[k]).count() == counts[k]
+    edges = spark.table(names["edges"]).collect()
+    assert sorted(refresh.bin_edges(spark, sf001).collect()) == sorted(edges)

@@ -16,7 +16,7 @@ from vigilo.operators import quality as Q
 from vigilo.operators.groups import Grouping, null_safe_join, rollup
 from vigilo.plans.inference import PAIR_KEYS, InferenceMonitor
 from vigilo.plans.namespaces import use_monitor_namespace
-from vigilo.sources.tables import materialize, read_table, save_windows
+from vigilo.sources.tables import materialize, note_origin, read_table, save_windows
 from vigilo.spec import PLAY_BASELINE, PLAY_LOG
 
 DAY = "1 day"
@@ -120,14 +120,6 @@ def profile_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.distribution.select(*GROUP, "column_name", "bin", "n")
 
 
-def bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decile edges of every continuous column, from the baseline and from the input."""
-    m = play_monitor(spark, data_dir, with_baseline=True)
-    base = m.baseline_edges.select(F.lit("BASELINE").alias("source"), "column_name", "edge_index", "edge")
-    inp = m.input_edges.select(F.lit("INPUT").alias("source"), "column_name", "edge_index", "edge")
-    return base.unionByName(inp)
-
-
 def approx_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decile edges from approximate percentiles: one bounded-memory pass per source."""
     from vigilo.operators.bins import approx_decile_edges
@@ -198,7 +190,10 @@ def profile_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble the profile table, save it as ``play_inference_profile_metrics``, read it back."""
     use_monitor_namespace(spark, data_dir)
     m = play_monitor(spark, data_dir, with_baseline=True)
-    return save_windows(profile_metrics_frame(m), f"{PLAY_LOG.table}_profile_metrics", PLAY_LOG.monitor_id)
+    name = f"{PLAY_LOG.table}_profile_metrics"
+    saved = save_windows(profile_metrics_frame(m), name, PLAY_LOG.monitor_id)
+    note_origin(spark, [name], data_dir)
+    return saved
 
 
 def time_series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,7 +366,10 @@ def drift_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble the drift table, save it as ``play_inference_drift_metrics``, read it back."""
     use_monitor_namespace(spark, data_dir)
     m = play_monitor(spark, data_dir, with_baseline=True)
-    return save_windows(drift_metrics_frame(m), f"{PLAY_LOG.table}_drift_metrics", PLAY_LOG.monitor_id)
+    name = f"{PLAY_LOG.table}_drift_metrics"
+    saved = save_windows(drift_metrics_frame(m), name, PLAY_LOG.monitor_id)
+    note_origin(spark, [name], data_dir)
+    return saved
 
 
 def _consecutive_values(m: InferenceMonitor) -> DataFrame:

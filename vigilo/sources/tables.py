@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,6 +99,21 @@ def source_id(data_dir: str) -> str:
     return hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
+def note_origin(spark: SparkSession, names: Iterable[str], data_dir: str) -> None:
+    """Note on finished tables which data folder they were computed from. Replacing a table removes the note."""
+    for name in names:
+        spark.sql(f"ALTER TABLE IDENTIFIER(:n) SET TBLPROPERTIES ('origin' = '{source_id(data_dir)}')", args={"n": name})
+
+
+def come_from(spark: SparkSession, names: Iterable[str], data_dir: str) -> bool:
+    """True if all these tables exist and were finished from this data folder."""
+    def origins(name: str) -> list[str]:
+        rows = spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:n)", args={"n": name}).where("key = 'origin'").collect()
+        return [r["value"] for r in rows]
+
+    return all(spark.catalog.tableExists(n) and origins(n) == [source_id(data_dir)] for n in names)
+
+
 def table_overwrite(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace a table's rows and schema, then return the read-back.
 
