@@ -1,9 +1,9 @@
 """Secrets in text: fixed patterns, and a small character network that judges all other candidates.
 
-A candidate is a run of eight or more key characters with a letter. Runs that look like words are
-first judged by themselves, once for all their places; ordinary words end there. The network reads a candidate's
-characters and those around it: one convolution, the strongest response of each filter, and a
-weighted sum. A long candidate is read in overlapping pieces, and the likeliest one counts. It learns from labelled findings: what the fixed patterns confirm is a secret, and so
+A candidate is a run of eight or more key characters with a letter, outside what the fixed patterns
+found. The network reads every candidate at every place, words included: its characters and those around
+it, by one convolution, the strongest response of each filter, and a weighted sum. A long candidate is read
+in overlapping pieces, and the likeliest one counts. It learns from labelled findings: what the fixed patterns confirm is a secret, and so
 are random keys of the usual alphabets, as a corpus may confirm only one form. Addresses, dates,
 versions and words are none. Any other candidate may be a key that no pattern knows, so it has no
 label. Findings set aside turn its output into a
@@ -17,8 +17,9 @@ import random
 import re
 import string
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -45,13 +46,13 @@ UNUSUAL = re.compile("[0-9]|[a-z][A-Z]|[A-Z][A-Z][a-z]")
 #: Words and numbers, joined as in mail addresses, hosts, dates, versions and paths. More than 15 letters in a row may be a key.
 HARMLESS = re.compile(r"[/_=.@%~+-]*+(?:(?:(?:[A-Z]?[a-z]{1,15}+|[A-Z]{1,15}+)[0-9]{0,4}+|v?[0-9]{1,8}+(?:T[0-9]{1,6}+)?Z?)(?:[/_=.@%~+-]++|$))++")
 LETTER, WORD = re.compile("[A-Za-z]"), re.compile("[A-Za-z]{2,15}")
-#: A word passes on to be read with its surroundings from this share of the threshold on.
-WORTH_READING = 0.1
 
 BEFORE, INSIDE, AFTER = 16, 40, 4
 #: Pieces of a long candidate start so many characters apart.
 STEP = 20
 WIDTH, FILTERS = 5, 24
+#: Texts are read together up to so many characters, so many windows are made at a time, and so many of like length scored.
+READ, WINDOWS, SCORED = 1 << 20, 1 << 15, 1 << 11
 CODES = 2 * 97
 INNER = bytes(97 + b - 31 if 32 <= b < 127 else 97 for b in range(256))
 
@@ -148,6 +149,22 @@ def in_other_places(windows: np.ndarray, places: np.ndarray) -> np.ndarray:
     return out
 
 
+def codes_of(text: str) -> np.ndarray:
+    """The code of each character outside a candidate, as in :func:`window`."""
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    return np.where((points >= 32) & (points < 127), points - 31, 0).astype(np.uint8)
+
+
+def windows_at(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The windows of many pieces at once. Before and behind each text, ``codes`` has room for a window's surroundings."""
+    place = np.arange(BEFORE + INSIDE + AFTER)
+    seen = codes[(starts - BEFORE)[:, None] + place]
+    behind = (BEFORE + ends - starts)[:, None]
+    seen += np.uint8(97) * ((place >= BEFORE) & (place < behind))
+    seen[place >= behind + AFTER] = 0
+    return seen
+
+
 def trimmed(windows: np.ndarray) -> np.ndarray:
     """The windows without most columns that are empty in all; what stays gives the same strongest responses."""
     used = np.flatnonzero(windows.any(axis=0))
@@ -173,22 +190,27 @@ class SecretModel:
         return np.maximum(np.take_along_axis(total, at[:, None], axis=1)[:, 0], 0), at
 
     def scores(self, windows: np.ndarray) -> np.ndarray:
-        return np.concatenate([self.responses(trimmed(windows[i : i + 512]))[0] @ self.out[:-1] + self.out[-1] for i in range(0, len(windows), 512)] or [np.zeros(0)])
+        """The weighted sum of the strongest responses; windows of like length are read together."""
+        out = np.zeros(len(windows))
+        # What two neighbouring codes add to each filter, so that five codes take three steps.
+        first, second = ((self.filters[k][:, None] + self.filters[k + 1]).reshape(-1, FILTERS).astype(np.float32) for k in (0, 2))
+        order = np.argsort((windows != 0).sum(axis=1), kind="stable")
+        last = (self.filters[4] + self.bias).astype(np.float32)
+        for rows in np.split(order, range(SCORED, len(order), SCORED)):
+            seen = np.ascontiguousarray(trimmed(windows[rows]).T, dtype=np.intp)
+            double = seen[:-1] * CODES + seen[1:]
+            held = np.zeros((len(rows), FILTERS), np.float32)
+            for at in range(len(seen) - WIDTH + 1):
+                total = first.take(double[at], axis=0)
+                total += second.take(double[at + 2], axis=0)
+                total += last.take(seen[at + 4], axis=0)
+                np.maximum(held, total, out=held)
+            out[rows] = held @ self.out[:-1] + self.out[-1]
+        return out
 
     def probability(self, windows: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.scores(windows) + self.shift, -30, 30)))
 
-    def highest(self, candidates: Iterable[list[bytes]]) -> list[float]:
-        """The highest probability among the windows of each candidate."""
-        windows, firsts = [], []
-        for part in candidates:
-            firsts.append(len(windows))
-            windows += part
-        if not firsts:
-            return []
-        codes = np.frombuffer(b"".join(windows), np.uint8).reshape(len(windows), -1)
-        return np.maximum.reduceat(self.probability(codes), firsts).tolist()
-
 
 def fit_network(windows: np.ndarray, secret: np.ndarray, steps: int = 1200, batch: int = 256) -> SecretModel:
     """Adam on logistic loss. In half of the draws the surroundings are those of a harmless candidate, so they can't decide alone."""
@@ -276,21 +298,49 @@ def train(findings: DataFrame, most: int = LABELLED, recall: float = LEAST_RECAL
     return model
 
 
+def open_candidates(text: str, fixed: list[Span]) -> list[tuple[int, int]]:
+    """Where the text has candidates outside its fixed findings; what these leave of a longer run is one too."""
+    parts, done = [], 0
+    for span in fixed:
+        if span.end > done:
+            first = max(span.start, done)
+            parts += [text[done:first], "\0" * (span.end - first)]
+            done = span.end
+    return [m.span() for m in CANDIDATE.finditer("".join([*parts, text[done:]])) if LETTER.search(m[0])]
+
+
+def add_learned(texts: list[str], found: list[list[Span]], model: SecretModel) -> None:
+    """Add to the fixed findings of each text the candidates that the network takes for secrets, by their likeliest piece."""
+    spans = [(i, *span) for i, text in enumerate(texts) for span in open_candidates(text, found[i])]
+    if not spans:
+        return
+    gap = np.zeros(BEFORE + INSIDE + AFTER, np.uint8)
+    codes = np.concatenate([gap, *(part for text in texts for part in (codes_of(text), gap))])
+    places = np.cumsum([len(gap), *(len(text) + len(gap) for text in texts)])
+    owner, start, end = np.array(spans).T
+    # The same pieces as in :func:`pieces`.
+    count = np.maximum(1, -((INSIDE - STEP - end + start) // STEP))
+    firsts = np.cumsum(count) - count
+    begin = np.repeat(places[owner] + start - STEP * firsts, count) + STEP * np.arange(count.sum())
+    stop = np.minimum(begin + INSIDE, np.repeat(places[owner] + end, count))
+    likely = np.concatenate([model.probability(windows_at(codes, begin[k : k + WINDOWS], stop[k : k + WINDOWS])) for k in range(0, len(begin), WINDOWS)])
+    highest = np.maximum.reduceat(likely, firsts)
+    for k in np.flatnonzero(highest >= model.threshold):
+        i, first, last = spans[k]
+        found[i].append(Span(LEARNED, first, last, float(highest[k]), False))
+
+
 def find_secrets(texts: list[str], model: SecretModel | None) -> list[list[Span]]:
     """Findings of each text by start, then kind. What the network adds never overlaps a fixed finding."""
-    fixed = [fixed_findings(t) for t in texts]
+    found = [fixed_findings(t) for t in texts]
     if model is None:
-        return fixed
-    runs, words = distinct_runs(texts)
-    runs.update(r for r, p in zip(words, model.highest(map(alone, words)), strict=True) if p >= WORTH_READING * model.threshold)
-    placed = [Placed(spans) for spans in fixed]
-    open_spans = [(i, *span) for i, t in enumerate(texts) for span in candidates(t, runs) if not any(placed[i].within(*span))]
-    highest = model.highest([window(texts[i], a, b) for a, b in pieces(start, end)] for i, start, end in open_spans)
-    for (i, start, end), p in zip(open_spans, highest, strict=True):
-        if p >= model.threshold:
-            fixed[i].append(Span(LEARNED, start, end, p, False))
+        return found
+    ends = list(accumulate(map(len, texts)))
+    for _, group in groupby(range(len(texts)), lambda i: ends[i] // READ):
+        some = list(group)
+        add_learned([texts[i] for i in some], [found[i] for i in some], model)
     order = (*KINDS, LEARNED)
-    return [sorted(found, key=lambda s: (s.start, order.index(s.kind))) for found in fixed]
+    return [sorted(spans, key=lambda s: (s.start, order.index(s.kind))) for spans in found]
 
 
 def secrets(docs: DataFrame) -> DataFrame:
