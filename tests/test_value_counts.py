@@ -64,3 +64,10 @@ def test_rows_of_a_large_cell_are_dealt_out(log, separate_tasks):
     assert set(tasks(together).values()) == {1}
     assert min(tasks(spread).values()) > 1
     assert sorted(map(str, spread.collect())) == sorted(map(str, rows.collect()))
+
+
+def test_distinct_values_move_once(log, spark):
+    g = Grouping("time", "model", SLICES)
+    values = spark.createDataFrame([], "window_start timestamp, _model string, _slice_0 string, _slice_1 string, column_name string, value string")
+    plan = P.group_distinct_counts(values, g, ["key"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2, plan
