@@ -1,12 +1,13 @@
 """Secrets in text: fixed patterns, and a small character network that judges all other candidates.
 
-A candidate is a run of eight or more key characters with a letter, outside what the fixed patterns
-found. The network reads every candidate at every place, words included: its characters and those around
+A candidate is a run of six or more key characters, the least length of an assigned secret, outside what
+the fixed patterns found. The network reads every candidate at every place, words included: its characters and those around
 it, by one convolution, the strongest response of each filter, and a weighted sum. A long candidate is read
 in overlapping pieces, and the likeliest one counts. It learns from labelled findings: what the fixed patterns confirm is a secret, and so
 are random keys of the usual alphabets, as a corpus may confirm only one form. Addresses, dates,
 versions and words are none. Any other candidate may be a key that no pattern knows, so it has no
-label. Findings set aside turn its output into a
+label. A corpus with hardly any words is helped out with common ones, so the network judges small ones
+too. Findings set aside turn its output into a
 probability and set the threshold: the highest that still finds the wanted share of secrets.
 """
 
@@ -40,12 +41,24 @@ LEAST_RECALL = 0.98
 ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.@%~-]{8,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.@%~-]{6,}")
 #: What words don't have: digits, and capitals after small letters or before them in a row.
 UNUSUAL = re.compile("[0-9]|[a-z][A-Z]|[A-Z][A-Z][a-z]")
 #: Words and numbers, joined as in mail addresses, hosts, dates, versions and paths. More than 15 letters in a row may be a key.
 HARMLESS = re.compile(r"[/_=.@%~+-]*+(?:(?:(?:[A-Z]?[a-z]{1,15}+|[A-Z]{1,15}+)[0-9]{0,4}+|v?[0-9]{1,8}+(?:T[0-9]{1,6}+)?Z?)(?:[/_=.@%~+-]++|$))++")
-LETTER, WORD = re.compile("[A-Za-z]"), re.compile("[A-Za-z]{2,15}")
+WORD = re.compile("[A-Za-z]{2,15}")
+#: Harmless words for corpora that have fewer than ``FEW_WORDS`` of their own.
+COMMON = (
+    "about account address always another answer appear before behind between building business change children city company country "
+    "course customer daily different document during early evening every example family father field friend general government group "
+    "history house however important information interest language later letter little market meeting member minute moment monday "
+    "morning mother mountain music nothing number office order other paper people person picture place please point present problem "
+    "program question reason report result river school second service several should simple something station story street student "
+    "summer system table teacher through together town travel under university village water weather welcome winter without woman "
+    "word work world writing yesterday young aber arbeit deutsch haben jahre leben nicht schule strasse werden zwischen avec beaucoup "
+    "bonjour depuis homme jour maison pour toujours travail ahora antes ciudad donde gente mundo siempre tiempo trabajo"
+).split()
+FEW_WORDS = 100
 
 BEFORE, INSIDE, AFTER = 16, 40, 4
 #: Pieces of a long candidate start so many characters apart.
@@ -85,12 +98,12 @@ def alone(run: str) -> list[bytes]:
 
 
 def distinct_runs(texts: list[str]) -> tuple[set[str], list[str]]:
-    """The runs of key characters with a letter: unusual ones, and those that look like words by length."""
+    """The runs of key characters: unusual ones, and those that look like words by length."""
     runs = set()
     for text in texts:
         runs.update(CANDIDATE.findall(text))
     unusual = {r for r in runs if UNUSUAL.search(r)}
-    return {r for r in unusual if LETTER.search(r)}, sorted((r for r in runs - unusual if LETTER.search(r)), key=len)
+    return unusual, sorted(runs - unusual, key=len)
 
 
 def candidates(text: str, runs: set[str]) -> Iterator[tuple[int, int]]:
@@ -124,12 +137,13 @@ def random_keys(words: list[str], count: int) -> list[bytes]:
 
 
 def random_names(words: list[str], count: int) -> list[bytes]:
-    """Windows of capitals, dates, versions, addresses and paths made from a corpus's words, as it may show few of them."""
+    """Windows of capitals, numbers, dates, versions, addresses and paths made from a corpus's words, as it may show few of them."""
     draw = random.Random(12)
     word, number = lambda: draw.choice(words), lambda most=99: str(draw.randint(0, most))
     forms = (
         lambda: word().upper(),
         lambda: word().capitalize(),
+        lambda: "".join(draw.choices(DIGITS, k=draw.randint(6, 12))),
         lambda: f"{draw.randint(1900, 2099)}-{draw.randint(1, 12):02}-{draw.randint(1, 31):02}T{draw.randint(0, 23):02}",
         lambda: f"{word()}-{number()}.{number()}.{number()}",
         lambda: f"{word()}.{number()}@{word()}{number()}.{word()[:3]}",
@@ -267,19 +281,20 @@ def labelled_findings(docs: DataFrame) -> DataFrame:
     return docs.select(text_or_empty().alias("text")).mapInArrow(labelled, "window binary, secret boolean")
 
 
-def train(findings: DataFrame, most: int = LABELLED, recall: float = LEAST_RECALL) -> SecretModel | None:
+def train(findings: DataFrame, most: int = LABELLED, recall: float = LEAST_RECALL) -> SecretModel:
     """Fit on at most ``most`` secrets, words and other harmless candidates each among labelled findings ``window, secret``, and on random keys.
 
-    Equal findings count once. None if fewer than ten others exist: too few to learn from.
+    Equal findings count once. Where the findings show few words, common ones stand in for them.
     """
     distinct = materialize(findings.groupBy("window").agg(F.max("secret").alias("secret")))
     # Words are far more than addresses, dates and versions, so each have a share of their own.
     word = ~F.col("secret") & (F.substring("window", 1, BEFORE) == F.lit(bytes(BEFORE)))
     few = [distinct.where(kind).orderBy(F.crc32("window"), "window").limit(most) for kind in (F.col("secret"), word, ~F.col("secret") & ~word)]
     rows = [(bytes(r.window), r.secret) for frame in few for r in frame.collect()]
-    if sum(not s for _, s in rows) < 10:
-        return None
-    words = sorted({w for window, s in rows if not s for w in WORD.findall(bytes(max(0, c - 66) for c in window).decode())}) or ["name"]
+    words = sorted({w for window, s in rows if not s for w in WORD.findall(bytes(max(0, c - 66) for c in window).decode())})
+    if len(words) < FEW_WORDS:
+        words = sorted({*words, *COMMON})
+        rows += [(w, False) for word in COMMON for w in alone(word)]
     rows += [(w, False) for w in random_names(words, most)] + [(w, True) for w in random_keys(words, most)]
     secret = np.array([s for _, s in rows], bool)
     windows = np.frombuffer(b"".join(w for w, _ in rows), np.uint8).reshape(len(rows), -1).astype(np.int64)
@@ -306,7 +321,7 @@ def open_candidates(text: str, fixed: list[Span]) -> list[tuple[int, int]]:
             first = max(span.start, done)
             parts += [text[done:first], "\0" * (span.end - first)]
             done = span.end
-    return [m.span() for m in CANDIDATE.finditer("".join([*parts, text[done:]])) if LETTER.search(m[0])]
+    return [m.span() for m in CANDIDATE.finditer("".join([*parts, text[done:]]))]
 
 
 def add_learned(texts: list[str], found: list[list[Span]], model: SecretModel) -> None:
