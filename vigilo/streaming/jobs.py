@@ -39,12 +39,12 @@ def ingest_validated(stream: DataFrame, registry: DataFrame, clean_dir: str, qua
     """Validate each arriving row; append good rows to ``clean_dir`` and the rest, with a
     reason, to ``quarantine_dir``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = validate_rows(batch, registry).cache()
+        # The checks are cheap, so each output reads the batch again; kept in memory, its rows take many times their size on disk.
+        checked = validate_rows(batch, registry)
         cols = [c for c in batch.columns]
         checked.where(F.col("valid")).select(*cols).write.mode("overwrite").parquet(_batch_path(clean_dir, batch_id))
         checked.where(~F.col("valid")).select(*cols, "reason").write.mode("overwrite").parquet(
             _batch_path(quarantine_dir, batch_id))
-        checked.unpersist()
 
     q = (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
