@@ -19,6 +19,8 @@ from tokenizers import Tokenizer
 REMEMBERED = 600_000
 #: Texts are encoded in slices of about so many bytes; in larger ones fewer words are met anew.
 SLICE = 8 << 20
+#: New words go to the tokenizer in lots of so many, as its notes on each token take far more memory than the ids.
+LOT = 1 << 13
 #: Between letters and one of these every tokenizer of this kind cuts.
 PUNCTUATION = ".,;:!?#$%&*()"
 
@@ -70,7 +72,9 @@ class WordEncoder:
         cores, tails = cores_and_tails(words)
         known = self.known
         new = {*cores, *tails} - known.keys()
-        found = self.fresh(list(new))
+        found, fresh = {}, list(new)
+        for k in range(0, len(fresh), LOT):
+            found |= self.fresh(fresh[k : k + LOT])
         if len(known) + len(found) <= REMEMBERED:
             known.update(found)
         else:
@@ -93,6 +97,9 @@ class WordEncoder:
         place = np.ones(starts[-1], bool)
         place[starts[1:] - 1] = False
         out[place] = flat[np.repeat(begins[index] - before[:-1], lengths) + np.arange(before[-1])]
+        # The pool would keep what the words took, beside the memory of whatever the process does next.
+        del lists, coded, index
+        pa.default_memory_pool().release_unused()
         return out, starts
 
 
