@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from vigilo.operators import drift as D
 from vigilo.operators import profile as P
 from vigilo.operators.groups import Grouping
-from vigilo.operators.order_statistics import order_statistics, packed_values
+from vigilo.operators.order_statistics import consecutive_gaps, order_statistics, packed_values
 
 COLUMNS = ["speed", "size"]
 
@@ -44,6 +45,34 @@ def test_order_statistics_equal_sorting_each_group(log, g, most):
     assert all(got[k] == pytest.approx(np.quantile(v, (0.05, 0.5, 1.0))) for k, v in values.items())
 
 
+@pytest.mark.parametrize("most", [10**6, 60])
+def test_gaps_equal_both_distribution_functions(log, most):
+    g = Grouping("time", "model", ("place",))
+    values = defaultdict(list)
+    for row in log.collect():
+        for time, *group in groups(row, g):
+            for c in COLUMNS:
+                if row[c] is not None and row[c] == row[c]:
+                    values[(*group, c)].append((time.day, row[c]))
+    gaps = consecutive_gaps(log, g, COLUMNS, most).where("window_start = timestamp_seconds(86400)").cache()
+    keys = ["model_version", "all_models", "slice_key", "slice_value"]
+    ks, area = ({tuple(r)[:5]: tuple(r)[5:] for r in measure(gaps, keys).collect()} for measure in (D.ks_statistic, D.wasserstein_distance))
+    assert ks.keys() == area.keys() == values.keys()
+    for k, v in values.items():
+        cur, old = (np.array([x for day, x in v if day == d]) for d in (2, 1))
+        at = np.unique([x for _, x in v])
+        gap = np.array([abs((cur <= x).mean() - (old <= x).mean()) for x in at]) if len(cur) and len(old) else None
+        assert ks[k][1:] == area[k][1:] == (len(cur), len(old))
+        assert (ks[k][0], area[k][0]) == ((None, None) if gap is None else pytest.approx((gap.max(), (gap[:-1] * np.diff(at)).sum())))
+
+
+def test_values_take_few_bytes_beside_their_own(log):
+    g = Grouping(None, "model", ("place",))
+    values = log.select(F.lit(0).cast("long").alias("_window"), F.col("model").alias("_model"), F.col("place").alias("_slice_0"), F.col("size").cast("double").alias("_v0"))
+    row = packed_values(values.coalesce(1), g, 1, [[]]).first()
+    assert len(row["codes"]) == 2 * len(row["values"]) // 8
+
+
 def test_values_move_packed_and_once(log):
     g = Grouping(None, "model", ("place",))
     values = log.select(F.lit(0).cast("long").alias("_window"), F.col("model").alias("_model"), F.col("place").alias("_slice_0"), F.col("size").cast("double").alias("_v0"))
