@@ -91,3 +91,15 @@ def test_bins_are_counted_per_slice(log, spark):
         if r["size"] is not None:
             want[r.time, r.model, 0, r.place, "size", "1" if r["size"] == 1 else "__other__"] += 1
     assert {tuple(r)[:-1]: r.n for r in P.bin_counts(log, g, ["speed"], ["size"], {"bin": (edges, kept)}).collect()} == want
+
+
+def test_text_is_handed_over_once(log, spark):
+    """A text column that is also a slice is sent as the slice alone, and whole numbers aren't sent as text."""
+    g = Grouping("time", "model", ("place",))
+    kept = spark.createDataFrame([("size", "1"), ("place", "x")], "column_name string, value string")
+    counts = P.bin_counts(log, g, [], ["size", "place"], {"bin": (spark.createDataFrame([], "column_name string, edge double"), kept)})
+    plan = counts._jdf.queryExecution().analyzed().toString()
+    sent = next(line for line in plan[plan.index("MapInArrow") :].splitlines() if "Project" in line)
+    assert "cast(size" not in sent and sent.count("_slice_0") == 1 and sent.count("_v") == 1
+    want = Counter((r.time, r.model, 0, r.place, "place", "x" if r.place == "x" else "__other__") for r in log.collect() if r.place is not None)
+    assert {tuple(r)[:-1]: r.n for r in counts.where("column_name = 'place'").collect()} == want
