@@ -45,6 +45,21 @@ def test_order_statistics_equal_sorting_each_group(log, g, most):
     assert all(got[k] == pytest.approx(np.quantile(v, (0.05, 0.5, 1.0))) for k, v in values.items())
 
 
+@pytest.mark.parametrize("most", [10**6, 60])
+@pytest.mark.parametrize("g", [Grouping("time", "model", ("place",)), Grouping(None, None, ("place",))])
+def test_one_order_gives_the_bins_too(log, g, most):
+    """Bins on two sets of edges, one of which has none for a column."""
+    edges = ({"speed": [50.0, 0.0], "size": [1.0]}, {"speed": [37.0]})
+    want = defaultdict(lambda: [[0, 0, 0], [0, 0]])
+    for row in log.where("speed IS NOT NULL AND NOT isnan(speed)").collect():
+        for group in groups(row, g):
+            want[group][0][(row.speed > 0) + (row.speed > 50)] += 1
+            want[group][1][row.speed > 37] += 1
+    found = order_statistics(log, g, COLUMNS, (0.5,), most, edges).cache()
+    assert {tuple(r)[:-4]: [r.bins0, r.bins1] for r in found.where("column_name = 'speed'").collect()} == want
+    assert all(len(r.bins0) == 2 and r.bins1 == [sum(r.bins0)] for r in found.where("column_name = 'size'").collect())
+
+
 @pytest.mark.parametrize("most", [10**6, 60])
 def test_gaps_equal_both_distribution_functions(log, most):
     g = Grouping("time", "model", ("place",))
